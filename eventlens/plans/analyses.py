@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import days, utc_instant
-from eventlens.operators import attribution, funnel as funnels, pairs, retention
-from eventlens.operators import windows
+from eventlens.operators import attribution, conversion, pairs, retention, usage, windows
+from eventlens.operators import funnel as funnels
 from eventlens.session import use_utc
 from eventlens.sources.tables import tracked_events
 
@@ -197,3 +197,33 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_n_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of eligible users active on each day 1..30 after first onboarding."""
     return retention.day_n_curve(events(spark, data_dir))
+
+
+def time_to_first_lesson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per onboarded user, time from first onboarding to the first lesson after it."""
+    return conversion.time_to_first(events(spark, data_dir))
+
+
+def time_to_first_lesson_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of time to first lesson per monthly cohort."""
+    return conversion.time_to_lesson_quantiles(events(spark, data_dir))
+
+
+def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users and rows per week over the whole history."""
+    return usage.weekly_active_users(events(spark, data_dir))
+
+
+def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct users per day and event name."""
+    return usage.daily_event_counts(events(spark, data_dir))
+
+
+def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most active users, to spot shared, test or automated accounts."""
+    return usage.top_active_users(events(spark, data_dir), 100)
+
+
+def tool_usage_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly uses, users and busiest user's share per tool."""
+    return usage.tool_usage_by_week(events(spark, data_dir))
