@@ -190,18 +190,17 @@ def tool_retention_lift(ev: DataFrame, anchor: str = ONBOARDING, window=WEEK1) -
     """
     anchors = first_anchors(ev, anchor)
     flags = retention_flags(anchors, daily_activity(ev), *window)
-    totals = flags.agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if("retained").alias("_r")
-    )
+    n_users = flags.select(F.count(F.lit(1))).scalar()
+    n_retained = flags.select(F.count_if("retained")).scalar()
     per_tool = (
         first_week_tools(ev, anchors)
         .join(flags.select("user_id", "retained"), "user_id")
         .groupBy("tool_id")
         .agg(F.count(F.lit(1)).alias("users"), F.count_if("retained").alias("retained_users"))
     )
-    out = per_tool.crossJoin(F.broadcast(totals))
-    non_users = F.col("_n") - F.col("users")
-    non_ret = F.col("_r") - F.col("retained_users")
+    out = per_tool
+    non_users = n_users - F.col("users")
+    non_ret = n_retained - F.col("retained_users")
     lift = F.when(
         (non_users > 0) & (non_ret > 0),
         (F.col("retained_users") / F.col("users")) / (non_ret / non_users),

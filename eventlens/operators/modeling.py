@@ -68,9 +68,10 @@ def with_month(fct: DataFrame) -> DataFrame:
 def event_log(fct: DataFrame, dim: DataFrame) -> DataFrame:
     """The fact joined to the event-type dimension: user_id, event, occurred_at, tool_id.
 
-    The dimension holds one row per event type, so it is broadcast.
+    No broadcast is forced: the planner broadcasts the dimension when its stored
+    size is under the broadcast threshold, and shuffles both sides otherwise.
     """
-    return fct.join(F.broadcast(dim), "event_id").select(
+    return fct.join(dim, "event_id").select(
         "user_id",
         F.col("event_description").alias("event"),
         "occurred_at",

@@ -109,15 +109,15 @@ def pair_metrics(
         .agg(F.count(F.lit(1)).alias("users_with_pair"), F.count_if("retained").alias("retained"))
         .where(F.col("users_with_pair") >= min_users)
     )
-    totals = flags.agg(F.count(F.lit(1)).alias("_n"), F.count_if("retained").alias("_r"))
-    j = support.crossJoin(F.broadcast(totals))
+    n_users = flags.select(F.count(F.lit(1))).scalar()
+    n_retained = flags.select(F.count_if("retained")).scalar()
     precision = F.col("retained") / F.col("users_with_pair")
-    has_r = F.col("_r") > 0
-    return j.select(
+    has_r = n_retained > 0
+    return support.select(
         "event_pair",
         precision.alias("precision"),
-        F.when(has_r, F.col("retained") / F.col("_r")).alias("recall"),
-        F.when(has_r, precision / (F.col("_r") / F.col("_n"))).alias("lift"),
+        F.when(has_r, F.col("retained") / n_retained).alias("recall"),
+        F.when(has_r, precision / (n_retained / n_users)).alias("lift"),
     )
 
 

@@ -35,6 +35,7 @@ def refresh_fact_partitions(new_lines: DataFrame, fct_path: str, staging: str) -
     new_rows.write.mode("overwrite").parquet(f"{staging}/new")
     new_rows = spark.read.parquet(f"{staging}/new")
     months = new_rows.select("month").distinct()
+    # One row per calendar month touched: bounded by the calendar, not by data volume.
     stored = spark.read.parquet(fct_path).join(F.broadcast(months), "month", "left_semi")
     merged = stored.select(*modeling.FCT_COLUMNS, "month").unionByName(
         new_rows.select(*modeling.FCT_COLUMNS, "month")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,57 +45,40 @@ def model_checks(stg: DataFrame) -> DataFrame:
         surrogate_key("event").alias("event_id"),
         surrogate_key(surrogate_key("event"), F.col("user_id")).alias("unique_id"),
     )
+    def sum_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("n")).otherwise(0)), F.lit(0))
+
+    def row(check, failures: DataFrame) -> DataFrame:
+        model, column, name = check
+        return failures.select(
+            F.lit(model).alias("model"),
+            F.lit(column).alias("column_name"),
+            F.lit(name).alias("check_name"),
+            F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
+        )
+
+    def repeated(df: DataFrame, key: str, weight: str | None = None) -> DataFrame:
+        counted = df.where(F.col(key).isNotNull()).groupBy(key)
+        counted = counted.agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("c"))
+        return counted.where(F.col("c") > 1).agg(F.count(F.lit(1)).alias("failures"))
+
     nulls = keyed.agg(
-        F.sum(F.when(F.col("event").isNull(), F.col("n")).otherwise(0)).alias("stg_events.event"),
-        F.sum("null_ts").alias("stg_events.occurred_at"),
-        F.sum(F.when(F.col("user_id").isNull(), F.col("n")).otherwise(0)).alias("stg_events.user_id"),
-        F.sum(F.when(F.col("event_id").isNull(), F.col("n")).otherwise(0)).alias("int_events.event_id"),
-        F.sum(F.when(F.col("unique_id").isNull(), F.col("n")).otherwise(0)).alias("int_events.unique_id"),
+        sum_where(F.col("event").isNull()).alias("c0"),
+        F.coalesce(F.sum("null_ts"), F.lit(0)).alias("c1"),
+        sum_where(F.col("user_id").isNull()).alias("c2"),
+        sum_where(F.col("event_id").isNull()).alias("c3"),
+        sum_where(F.col("unique_id").isNull()).alias("c4"),
     )
-    repeated_uid = (
-        keyed.where(F.col("unique_id").isNotNull())
-        .groupBy("unique_id")
-        .agg(F.sum("n").alias("c"))
-        .where(F.col("c") > 1)
-        .agg(F.count(F.lit(1)).alias("int_events.unique_id.unique"))
-    )
-    dim_ev = (
-        keyed.select("event_id", "event").distinct()
-        .where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .count()
-        .where(F.col("count") > 1)
-        .agg(F.count(F.lit(1)).alias("dim_events.event_id.unique"))
-    )
-    dim_us = (
-        keyed.select("user_id", "user_email").distinct()
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .count()
-        .where(F.col("count") > 1)
-        .agg(F.count(F.lit(1)).alias("dim_users.user_id.unique"))
-    )
-    row = nulls.crossJoin(repeated_uid).crossJoin(dim_ev).crossJoin(dim_us)
-    names = [
-        "stg_events.event",
-        "stg_events.occurred_at",
-        "stg_events.user_id",
-        "int_events.event_id",
-        "int_events.unique_id",
-        "int_events.unique_id.unique",
-        "dim_events.event_id.unique",
-        "dim_users.user_id.unique",
+    not_null_rows = [
+        row(check, nulls.select(F.col(f"c{i}").alias("failures")))
+        for i, check in enumerate(DECLARED_CHECKS[:5])
     ]
-    cells = [
-        F.struct(
-            F.lit(m).alias("model"),
-            F.lit(c).alias("column_name"),
-            F.lit(k).alias("check_name"),
-            F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("long").alias("failures"),
-        )
-        for (m, c, k), n in zip(DECLARED_CHECKS, names)
+    unique_rows = [
+        row(DECLARED_CHECKS[5], repeated(keyed, "unique_id", "n")),
+        row(DECLARED_CHECKS[6], repeated(keyed.select("event_id", "event").distinct(), "event_id")),
+        row(DECLARED_CHECKS[7], repeated(keyed.select("user_id", "user_email").distinct(), "user_id")),
     ]
-    return row.select(F.explode(F.array(*cells)).alias("r")).select("r.*")
+    return reduce(DataFrame.unionByName, not_null_rows + unique_rows)
 
 
 def run_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ def _overwrite_days(spark: SparkSession, table: str, staging: str):
         except Exception:
             current = None
         if current is not None:
+            # One row per calendar day in the batch: bounded by the calendar.
             kept = current.join(F.broadcast(days), "day", "left_semi").join(
                 changed.select("day", "event", "user_id"), ["day", "event", "user_id"], "left_anti"
             )
