@@ -27,9 +27,13 @@ DEFAULT_LG_K = 14
 
 
 def approx_distinct(col: Column | str, lg_k: int = DEFAULT_LG_K) -> Column:
-    """Theta-sketch estimate of the number of distinct non-NULL values."""
+    """Theta-sketch estimate of the number of distinct non-NULL string values.
+
+    Sketches skip empty strings, so every value is prefixed first: '' stays a
+    value of its own and NULL is still ignored.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_k))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("v:"), c), lg_k))
 
 
 def approx_weekly_active_users(ev: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
