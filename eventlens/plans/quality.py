@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.keys import surrogate_key
-from eventlens.operators import quality
+from eventlens.operators import modeling, quality
 from eventlens.session import use_utc
 from eventlens.sources.tables import TRACKED_EVENTS_COLUMNS, event_catalog, tracked_events
 
@@ -115,3 +115,10 @@ def check_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog names never tracked or tracked before their documented start."""
     use_utc(spark)
     return quality.catalog_coverage(tracked_events(spark, data_dir), event_catalog(spark, data_dir))
+
+
+def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose event_id has no row in the event-type dimension (empty when consistent)."""
+    use_utc(spark)
+    keyed = modeling.key_events(tracked_events(spark, data_dir))
+    return quality.check_references(modeling.fct_events(keyed), modeling.dim_events(keyed), "event_id")
