@@ -76,13 +76,16 @@ def top_last_touch(
     k: int = 5,
     steps=DEFAULT_STEPS,
     within: int = days(15),
+    lessons: DataFrame | None = None,
 ) -> DataFrame:
     """Top ``k`` tools used last before funnel conversions: tool_id, used_before_create.
 
     ``conversions='first'`` takes each user's earliest qualifying lesson;
-    ``'all'`` takes every distinct (user, lesson time).
+    ``'all'`` takes every distinct (user, lesson time). ``lessons`` may pass the
+    funnel's stored last step, (user_id, t), to share it between jobs.
     """
-    lessons = funnel_lessons(ev, start, end, steps, within)
+    if lessons is None:
+        lessons = funnel_lessons(ev, start, end, steps, within)
     if conversions == "first":
         lessons = lessons.groupBy("user_id").agg(F.min("t").alias("t"))
     elif conversions != "all":
@@ -150,7 +153,11 @@ def _retention_by_tool(flags: DataFrame, firsts: DataFrame, group: list[str]) ->
 
 
 def retention_by_first_touch(
-    ev: DataFrame, anchor: str = ONBOARDING, months: int = 6, window=WEEK1
+    ev: DataFrame,
+    anchor: str = ONBOARDING,
+    months: int = 6,
+    window=WEEK1,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """Week-1 retention of recent signups by first tool: tool_id, users, retained_users, retention_rate.
 
@@ -159,7 +166,7 @@ def retention_by_first_touch(
     rate, descending.
     """
     anchors = first_anchors(ev, anchor, start=lookback_start(ev, months))
-    flags = retention_flags(anchors, daily_activity(ev), *window)
+    flags = retention_flags(anchors, daily if daily is not None else daily_activity(ev), *window)
     out = _retention_by_tool(flags, first_touch(ev, anchors), [])
     return out.orderBy(F.desc("retention_rate"), F.asc("tool_id"))
 

@@ -50,15 +50,19 @@ def step_times(
     within: int,
     *,
     keys: Sequence[str] = ("user_id",),
+    keep=None,
 ) -> list[DataFrame]:
     """Distinct (keys, t) reaching each step; element 0 is the anchors themselves.
 
     ``anchors`` has ``keys`` and ``anchor_t`` (microseconds), one row per journey.
+    ``keep(df, k)``, when given, stores step k and returns the stored table, so
+    later steps and other consumers start from it instead of recomputing it.
     """
     keys = list(keys)
     if within < 1:
         raise ValueError("within must be positive")
-    out = [anchors.select(*keys, F.col("anchor_t").alias("t"))]
+    keep = keep or (lambda df, k: df)
+    out = [keep(anchors.select(*keys, F.col("anchor_t").alias("t")), 0)]
     for k in range(1, len(steps)):
         cand = (
             band_join(
@@ -71,7 +75,7 @@ def step_times(
             .select(*keys, "t")
             .distinct()
         )
-        out.append(cand if k == 1 else _exists_before(cand, out[-1], keys, within))
+        out.append(keep(cand if k == 1 else _exists_before(cand, out[-1], keys, within), k))
     return out
 
 

@@ -39,16 +39,16 @@ def early_event_counts(ev: DataFrame, anchor: str = ONBOARDING, window=EARLY) ->
     )
 
 
-def _flags(ev: DataFrame, anchor: str, window) -> tuple[DataFrame, DataFrame]:
+def _flags(ev: DataFrame, anchor: str, window, daily: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     anchors = first_anchors(ev, anchor)
-    return anchors, retention_flags(anchors, daily_activity(ev), *window)
+    return anchors, retention_flags(anchors, daily if daily is not None else daily_activity(ev), *window)
 
 
 def user_event_pairs(
-    ev: DataFrame, anchor: str = ONBOARDING, early=EARLY, window=WEEK1
+    ev: DataFrame, anchor: str = ONBOARDING, early=EARLY, window=WEEK1, daily: DataFrame | None = None
 ) -> DataFrame:
     """Per user, each unordered pair of distinct early event names: user_id, event1, event2, retained."""
-    anchors, flags = _flags(ev, anchor, window)
+    anchors, flags = _flags(ev, anchor, window, daily)
     names = early_events(ev, anchors, early).select("user_id", "event").distinct()
     a = names.select("user_id", F.col("event").alias("event1"))
     b = names.select("user_id", F.col("event").alias("event2"))
@@ -65,9 +65,11 @@ def _scored(df: DataFrame, key: str, users: str, min_users: int) -> DataFrame:
     )
 
 
-def pair_support(ev: DataFrame, anchor: str = ONBOARDING, early=EARLY, window=WEEK1) -> DataFrame:
+def pair_support(
+    ev: DataFrame, anchor: str = ONBOARDING, early=EARLY, window=WEEK1, daily: DataFrame | None = None
+) -> DataFrame:
     """Per early pair: event_pair ('e1 + e2'), users_with_pair, retained."""
-    pairs = user_event_pairs(ev, anchor, early, window)
+    pairs = user_event_pairs(ev, anchor, early, window, daily)
     return pairs.groupBy(
         F.concat(F.col("event1"), F.lit(" + "), F.col("event2")).alias("event_pair")
     ).agg(F.count(F.lit(1)).alias("users_with_pair"), F.count_if("retained").alias("retained"))
@@ -80,12 +82,14 @@ def predictive_pairs(
     window=WEEK1,
     min_users: int = 5,
     k: int = 100,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """Top ``k`` early pairs by rate * ln(support), rounded; ties by pair ascending.
 
     event_pair, users_with_pair, retained, retention_rate, predictive_power_score.
     """
-    scored = _scored(pair_support(ev, anchor, early, window), "event_pair", "users_with_pair", min_users)
+    support = pair_support(ev, anchor, early, window, daily)
+    scored = _scored(support, "event_pair", "users_with_pair", min_users)
     return scored.orderBy(F.desc("predictive_power_score"), F.asc("event_pair")).limit(k)
 
 

@@ -27,17 +27,20 @@ from eventlens.operators.windows import (
 WEEK1 = (days(7), days(13))
 
 
-def cohort_members(ev: DataFrame, anchor: str = ONBOARDING, window=WEEK1) -> DataFrame:
+def cohort_members(
+    ev: DataFrame, anchor: str = ONBOARDING, window=WEEK1, daily: DataFrame | None = None
+) -> DataFrame:
     """User membership of weekly anchor cohorts with a per-user retention flag.
 
     Every anchor event makes the user a member of its Monday-based UTC week. A
     user is retained if some event lies in [s + lo, s + hi] for some anchor s of
     theirs, and then counts as retained in every cohort they belong to.
     Returns user_id, cohort_week_start, first_signup_in_week, retained.
+    ``daily`` may pass a stored ``daily_activity(ev)`` to share it between jobs.
     """
     anchors = all_anchors(ev, anchor)
     retained = (
-        active_between(anchors, daily_activity(ev), *window)
+        active_between(anchors, daily if daily is not None else daily_activity(ev), *window)
         .select("user_id")
         .distinct()
         .withColumn("_r", F.lit(True))
@@ -53,14 +56,16 @@ def cohort_members(ev: DataFrame, anchor: str = ONBOARDING, window=WEEK1) -> Dat
     )
 
 
-def cohort_retention(ev: DataFrame, anchor: str = ONBOARDING, window=WEEK1) -> DataFrame:
+def cohort_retention(
+    ev: DataFrame, anchor: str = ONBOARDING, window=WEEK1, daily: DataFrame | None = None
+) -> DataFrame:
     """Week-1 retention by weekly cohort.
 
     cohort_week_start, total_users, retained_users, retention_rate (3 places,
     halves to even). Counts are taken at (cohort, user) grain, so no distinct
     count is needed.
     """
-    members = cohort_members(ev, anchor, window)
+    members = cohort_members(ev, anchor, window, daily)
     return (
         members.groupBy("cohort_week_start")
         .agg(

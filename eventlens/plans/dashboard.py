@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import attribution, modeling, pairs, retention
+from eventlens.operators.windows import daily_activity, first_anchors
 from eventlens.operators import funnel as funnels
 from eventlens.plans.analyses import FUNNEL_MONTH, FUNNEL_WITHIN, _month
 from eventlens.session import new_run_dir, use_utc
@@ -15,18 +16,32 @@ from eventlens.sources.models import write_table
 from eventlens.sources.tables import tracked_events
 
 
-def dashboard_results(ev: DataFrame) -> dict[str, DataFrame]:
-    """The six dashboard results computed from one event log."""
+def dashboard_results(ev: DataFrame, store) -> dict[str, DataFrame]:
+    """The six dashboard results computed from one event log.
+
+    ``store(df, name)`` writes an intermediate table and returns it read back:
+    the per-user daily activity (used by three results) and the funnel steps
+    (used by three) are computed once.
+    """
     start, end = _month(*FUNNEL_MONTH)
+    daily = store(daily_activity(ev), "daily_activity")
+    scoped = funnels.bounded(ev, start, end, len(funnels.DEFAULT_STEPS), FUNNEL_WITHIN)
+    anchors = first_anchors(scoped, funnels.DEFAULT_STEPS[0], start, end)
+    steps = funnels.step_times(
+        scoped,
+        anchors,
+        funnels.DEFAULT_STEPS,
+        FUNNEL_WITHIN,
+        keep=lambda df, k: store(df, f"funnel_step_{k + 1}"),
+    )
+    lessons = steps[-1]
     return {
-        "week1_cohort_retention": retention.cohort_retention(ev),
-        "onboarding_funnel": funnels.funnel(ev, funnels.DEFAULT_STEPS, start, end, FUNNEL_WITHIN).select(
-            "step", "users"
-        ),
-        "last_tool_before_first_lesson": attribution.top_last_touch(ev, start, end, "first", 5),
-        "last_tool_before_each_lesson": attribution.top_last_touch(ev, start, end, "all", 5),
-        "retention_by_first_tool": attribution.retention_by_first_touch(ev),
-        "predictive_event_pairs": pairs.predictive_pairs(ev),
+        "week1_cohort_retention": retention.cohort_retention(ev, daily=daily),
+        "onboarding_funnel": funnels.funnel_counts(steps, funnels.DEFAULT_STEPS).select("step", "users"),
+        "last_tool_before_first_lesson": attribution.top_last_touch(ev, start, end, "first", 5, lessons=lessons),
+        "last_tool_before_each_lesson": attribution.top_last_touch(ev, start, end, "all", 5, lessons=lessons),
+        "retention_by_first_tool": attribution.retention_by_first_touch(ev, daily=daily),
+        "predictive_event_pairs": pairs.predictive_pairs(ev, daily=daily),
     }
 
 
@@ -42,8 +57,12 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     fct = write_table(modeling.with_month(modeling.fct_events(keyed)), f"{out}/fct_events", ["month"])
     dim = write_table(modeling.dim_events(keyed), f"{out}/dim_events")
     ev = modeling.event_log(fct, dim)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return write_table(df, f"{out}/work/{name}")
+
     counts = []
-    for name, df in dashboard_results(ev).items():
+    for name, df in dashboard_results(ev, store).items():
         written = write_table(df, f"{out}/results/{name}")
         counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result"), "rows"))
     return reduce(DataFrame.unionByName, counts)
