@@ -27,8 +27,8 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_references(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Fact rows whose ``key`` has no row in ``dim``."""
-    return fact.join(dim.select(key).distinct(), key, "left_anti")
+    """Fact rows whose ``key`` has no row in ``dim``, in the fact's column order."""
+    return fact.join(dim.select(key).distinct(), key, "left_anti").select(*fact.columns)
 
 
 def repeated_unique_ids(stg: DataFrame) -> DataFrame:
