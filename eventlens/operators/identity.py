@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import shared_dir
+
 
 def normalise_email(col: Column | str) -> Column:
     """Email with surrounding (Unicode) white space removed, lower-cased."""
@@ -22,6 +24,7 @@ def normalise_email(col: Column | str) -> Column:
 
 def stitch_identities(ev: DataFrame) -> DataFrame:
     """One row per user_id: user_id, identity_id (smallest user id in its group), emails."""
+    shared_dir(ev.sparkSession)
     users = ev.select("user_id").distinct()
     links = (
         ev.where(F.col("user_email").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.keys import surrogate_key
 from eventlens.operators import modeling, quality
-from eventlens.session import use_utc
+from eventlens.session import shared_dir, use_utc
 from eventlens.sources.tables import TRACKED_EVENTS_COLUMNS, event_catalog, tracked_events
 
 # The eight declared checks: (model, column, check).
@@ -32,6 +32,7 @@ def model_checks(stg: DataFrame) -> DataFrame:
     (event, user_id, user_email), which is checkpointed: the events are scanned
     once, and every check then reads a table bounded by users x event types.
     """
+    shared_dir(stg.sparkSession)
     pre = (
         stg.groupBy("event", "user_id", "user_email")
         .agg(

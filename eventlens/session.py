@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,19 +13,29 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def _runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that materialise tables or stream checkpoints write below it, so every
-    executor sees the same files and a lost executor loses nothing.
+    Jobs that materialise tables, checkpoint DataFrames or keep stream state
+    write below it, so every executor sees the same files and a lost executor
+    loses nothing. On a cluster the setting is required. A session in local
+    mode without it (a laptop, a test) gets a fresh folder of its own, since
+    there the one machine is the whole cluster.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not _runs_on_one_machine(spark):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        folder = tempfile.mkdtemp(prefix="eventlens-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
