@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -57,3 +57,25 @@ def month_start(ts: Column | str) -> Column:
 def utc_instant(year: int, month: int = 1, day: int = 1, hour: int = 0) -> Column:
     """A timestamp literal at a UTC wall-clock time (foldable, so it reaches Parquet filters)."""
     return F.lit(datetime(year, month, day, hour, tzinfo=timezone.utc))
+
+
+def dates_in(col: str, day_numbers: list) -> Column:
+    """``col`` (a DATE) is one of the given days, each as a number of days since 1970-01-01.
+
+    Meant for a partition column: the condition names only ``col``, so Spark
+    reads just the matching folders. Day numbers rather than Python dates,
+    because a time in milliseconds read as seconds lands tens of thousands of
+    years ahead, beyond what Python dates hold. ``None`` selects NULL dates
+    (Spark's default partition).
+    """
+    present = [d for d in day_numbers if d is not None]
+    cond = F.unix_date(col).isin(present) if present else F.lit(False)
+    return cond | F.col(col).isNull() if len(present) < len(day_numbers) else cond
+
+
+def distinct_day_numbers(df: DataFrame, col: str) -> list:
+    """The distinct values of DATE column ``col`` as day numbers, collected to the driver.
+
+    Only for columns bounded by the calendar (days or months touched by a batch).
+    """
+    return [r[0] for r in df.select(F.unix_date(col)).distinct().collect()]

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import dates_in, distinct_day_numbers
 from eventlens.operators import modeling, parsing
 from eventlens.session import new_run_dir, use_utc
 from eventlens.sources.models import write_table
@@ -25,8 +26,8 @@ def refresh_fact_partitions(new_lines: DataFrame, fct_path: str, staging: str) -
     """Rewrite only the month partitions of the fact table at ``fct_path`` that new lines fall in.
 
     Each touched month is rebuilt as its stored rows plus the new rows; untouched
-    months are not written. The touched partitions are read through a semi-join
-    with the (small) set of touched months, which prunes the scan to them. The new
+    months are not written. The touched months are collected (one value per calendar
+    month) and filter the partition column, so only their folders are read. The new
     contents go to ``staging`` first, because a table cannot be overwritten
     while it is being read. Returns month, rows for every rewritten month.
     """
@@ -34,9 +35,9 @@ def refresh_fact_partitions(new_lines: DataFrame, fct_path: str, staging: str) -
     new_rows = fact_rows(new_lines)
     new_rows.write.mode("overwrite").parquet(f"{staging}/new")
     new_rows = spark.read.parquet(f"{staging}/new")
-    months = new_rows.select("month").distinct()
-    # One row per calendar month touched: bounded by the calendar, not by data volume.
-    stored = spark.read.parquet(fct_path).join(F.broadcast(months), "month", "left_semi")
+    # One value per calendar month touched: bounded by the calendar, not by data volume.
+    months = distinct_day_numbers(new_rows, "month")
+    stored = spark.read.parquet(fct_path).where(dates_in("month", months))
     merged = stored.select(*modeling.FCT_COLUMNS, "month").unionByName(
         new_rows.select(*modeling.FCT_COLUMNS, "month")
     )

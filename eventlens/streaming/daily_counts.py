@@ -10,32 +10,20 @@ that table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import utc_date
+from eventlens.functions.time import dates_in, distinct_day_numbers, utc_date
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _touched_days(days: list) -> Column:
-    """Partition filter for days given as day numbers since 1970-01-01.
-
-    Day numbers, not dates: a time in milliseconds read as seconds lands tens of
-    thousands of years ahead, beyond what Python dates hold. A NULL day lives
-    in the default partition.
-    """
-    present = [d for d in days if d is not None]
-    cond = F.unix_date("day").isin(present) if present else F.lit(False)
-    return cond | F.col("day").isNull() if len(present) < len(days) else cond
-
-
 def _overwrite_days(spark: SparkSession, table: str, staging: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("day", "event", "user_id", "n").persist()
         try:
             # One value per calendar day in the batch: bounded by the calendar.
-            days = [r[0] for r in changed.select(F.unix_date("day")).distinct().collect()]
+            days = distinct_day_numbers(changed, "day")
             try:
                 current = spark.read.parquet(table)
             except Exception:
@@ -44,7 +32,7 @@ def _overwrite_days(spark: SparkSession, table: str, staging: str):
                 # A literal filter on the partition column, so only the touched
                 # day folders are read, however long the history.
                 kept = (
-                    current.where(_touched_days(days))
+                    current.where(dates_in("day", days))
                     .select("day", "event", "user_id", "n")
                     .join(changed.select("day", "event", "user_id"), ["day", "event", "user_id"], "left_anti")
                 )

@@ -43,3 +43,30 @@ def test_plan_shape(spark, data_dir_of, job):
         schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
         assert schemas, "no Parquet scan found"
         assert all("user_email" not in s for s in schemas), schemas
+
+
+def test_dates_in_reads_only_matching_partitions(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from eventlens.functions.time import dates_in, distinct_day_numbers
+
+    rows = [(dt.date(2023, 1, 1) + dt.timedelta(days=i % 20), i) for i in range(200)]
+    rows.append((None, -1))
+    path = str(tmp_path / "by_day")
+    spark.createDataFrame(rows, "day date, v long").write.partitionBy("day").parquet(path)
+    # A day far beyond Python's date range, as a time in milliseconds read as seconds gives.
+    far = spark.range(1).select(
+        F.date_from_unix_date(F.lit(20_000_000)).alias("day"), F.lit(-2).cast("long").alias("v")
+    )
+    far.write.mode("append").partitionBy("day").parquet(path)
+    table = spark.read.parquet(path)
+    wanted = table.where(F.col("v").isin(0, 1, -1, -2))
+    numbers = distinct_day_numbers(wanted, "day")
+    assert sorted(n for n in numbers if n is not None) == [19358, 19359, 20_000_000]
+    picked = table.where(dates_in("day", numbers))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "unix_date(day" in re.search(r"PartitionFilters: \[[^\]]*\]", plan).group(0)
+    got = sorted(r["v"] for r in picked.select("v").collect())
+    assert got == sorted([-2, -1] + [i for i in range(200) if i % 20 in (0, 1)])
