@@ -58,15 +58,17 @@ def first_week_features(
     """One row per anchored user with first-week activity features (all numeric).
 
     log1p counts per event name, total rows, active days, distinct names,
-    distinct tools, and the day of the last first-week event.
+    distinct tools, and the day of the last first-week event. A row repeated
+    in the log counts once: the first-week rows are made distinct (whole rows,
+    email included) before counting, which shuffles only first-week events.
     """
     week = band_join(
-        ev.select("user_id", "event", "occurred_at", "tool_id"),
+        ev.select("user_id", "event", "occurred_at", "tool_id", "user_email"),
         anchors.select("user_id", "anchor_t"),
         0,
         days(7),
         hi_inclusive=False,
-    )
+    ).distinct()
     offset_day = F.floor((F.col("t") - F.col("anchor_t")) / F.lit(DAY_MICROS))
     aggs = [F.count_if(F.col("event") == F.lit(n)).alias(_slug(n)) for n in names]
     aggs += [

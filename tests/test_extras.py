@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -131,3 +132,29 @@ def test_prediction_ranks_better_than_chance(spark, data_dir_of):
             scored.withColumn("label", F.col("retained").cast("double"))
         )
         assert auc >= 0.6
+
+
+def test_prediction_features_ignore_repeated_rows(spark):
+    import datetime as dt
+
+    from eventlens.operators.prediction import first_week_features
+    from eventlens.operators.windows import first_anchors
+
+    t0 = dt.datetime(2023, 3, 1, 12, tzinfo=dt.timezone.utc)
+    once = [
+        ("Finish onboarding", t0, "u1", "a@x", None),
+        ("Used AI Tool", t0 + dt.timedelta(days=1), "u1", "a@x", "t1"),
+        ("Login", t0 + dt.timedelta(days=6, hours=23), "u1", "a@x", None),
+        ("Login", t0 + dt.timedelta(days=7), "u1", "a@x", None),
+    ]
+    schema = "event string, occurred_at timestamp, user_id string, user_email string, tool_id string"
+    single = spark.createDataFrame(once, schema)
+    doubled = spark.createDataFrame(once + once[1:3], schema)
+
+    def feats(ev):
+        return first_week_features(ev, first_anchors(ev)).collect()[0].asDict()
+
+    got = feats(doubled)
+    assert got == feats(single)
+    assert got["n_total"] == pytest.approx(math.log1p(3))
+    assert got["n_login"] == pytest.approx(math.log1p(1))
