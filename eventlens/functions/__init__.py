@@ -8,6 +8,7 @@ from eventlens.functions.time import (
     DAY_SECONDS,
     HOUR_MICROS,
     MICROS_PER_SECOND,
+    MINUTE_MICROS,
     bucket_of,
     days,
     epoch_micros,
@@ -23,6 +24,7 @@ __all__ = [
     "DAY_SECONDS",
     "HOUR_MICROS",
     "MICROS_PER_SECOND",
+    "MINUTE_MICROS",
     "SURROGATE_NULL",
     "bucket_of",
     "days",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 DAY_SECONDS = 86_400
 DAY_MICROS = DAY_SECONDS * MICROS_PER_SECOND
+MINUTE_MICROS = 60 * MICROS_PER_SECOND
 HOUR_MICROS = 3_600 * MICROS_PER_SECOND
 
 

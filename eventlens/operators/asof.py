@@ -2,15 +2,20 @@
 
 For each left row, find the greatest right value whose time is before the left
 time (strictly, or at or before), per key. A window over the whole key would put
-a busy key in one task, so time is cut into buckets (an hour by default):
+a busy key in one task, so time is cut into buckets (a minute by default):
 
 1. Within a bucket, a window over (key, bucket) ordered by time gives the
    latest right value before each left row in the same bucket.
 2. Across buckets, the latest right value of each (key, bucket) is carried
    forward by a running maximum over one row per non-empty (key, bucket): at
-   most a few thousand rows per key per year, however busy the key.
+   most 525,600 small rows per key per year, however busy the key.
 3. The answer is the greater of the two.
 
+The bucket trades the two windows off: the first holds one key's rows of one
+bucket in a task, the second one row per non-empty bucket of the key. With a
+minute, an account holding a third of all events still spreads its rows over
+every minute it was active.
+
 Right values are compared as structs, so put the time first and any tie-break
 fields after it.
 """
@@ -22,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import HOUR_MICROS, bucket_of
+from eventlens.functions.time import MINUTE_MICROS, bucket_of
 
 
 def latest_before(
@@ -34,7 +39,7 @@ def latest_before(
     left_time: str = "t",
     right_time: str = "t",
     strict: bool = True,
-    bucket: int = HOUR_MICROS,
+    bucket: int = MINUTE_MICROS,
     out: str = "latest",
 ) -> DataFrame:
     """``left`` with ``out`` = max of ``value`` over right rows of the same key before it.

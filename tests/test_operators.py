@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import DAY_MICROS, HOUR_MICROS, days
+from eventlens.functions.time import DAY_MICROS, HOUR_MICROS, MINUTE_MICROS, days
 from eventlens.operators.asof import latest_before
 from eventlens.operators.funnel import step_times
 from eventlens.operators.windows import active_between, active_offsets, band_join, daily_activity, first_at_or_after
@@ -44,7 +44,7 @@ def test_latest_before_matches_brute_force(spark):
         left = df.where(F.col("event") == "C").select("user_id", "t").distinct()
         right = df.where(F.col("event") == "B")
         value = F.struct(F.col("t").alias("at"), F.col("tool_id").isNotNull().alias("h"), F.col("tool_id").alias("tool"))
-        for bucket in (HOUR_MICROS, DAY_MICROS, 7 * DAY_MICROS):
+        for bucket in (MINUTE_MICROS, HOUR_MICROS, DAY_MICROS, 7 * DAY_MICROS):
             got = {(r.user_id, r.t): (r.latest.at, r.latest.tool) if r.latest else None
                    for r in latest_before(left, right, value, bucket=bucket).collect()}
             lefts = {(u, _us(ts)) for e, ts, u, _, _ in rows if e == "C"}
