@@ -91,3 +91,26 @@ def test_late_refresh_equals_full_rebuild(spark, data_dir_of):
     for month, n in before.items():
         if month not in touched:
             assert after.where(F.unix_date("month") == month).count() == n
+
+
+def test_dashboard_results_equal_the_standalone_jobs(spark, data_dir_of, tmp_path):
+    from eventlens.operators import modeling
+    from eventlens.plans import analyses, dashboard
+    from eventlens.sources.tables import tracked_events
+    from tests.compare import assert_same, spark_rows
+
+    data_dir = data_dir_of("sf0.01")
+    keyed = modeling.key_events(tracked_events(spark, data_dir))
+    ev = modeling.event_log(modeling.with_month(modeling.fct_events(keyed)), modeling.dim_events(keyed))
+
+    def store(df, name):
+        path = str(tmp_path / name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    results = dashboard.dashboard_results(ev, store)
+    assert len(results) == 6
+    for name, df in results.items():
+        assert_same(spark_rows(df), spark_rows(getattr(analyses, name)(spark, data_dir)))
+    counts = {r.result: r.rows for r in dashboard.refresh_dashboard_tables(spark, data_dir).collect()}
+    assert counts == {name: df.count() for name, df in results.items()}
