@@ -29,9 +29,15 @@ def epoch_micros(ts: Column | str) -> Column:
 
 
 def bucket_of(micros: Column | str, width_micros: int) -> Column:
-    """Index of the ``width_micros``-wide bucket holding ``micros`` (floor division)."""
+    """Index of the ``width_micros``-wide bucket holding ``micros`` (floor division).
+
+    Integer arithmetic throughout: subtracting the non-negative remainder leaves
+    an exact multiple, so integral division is exact for every long, even
+    beyond the 2^53 where a double stops holding each microsecond.
+    """
     m = F.col(micros) if isinstance(micros, str) else micros
-    return F.floor(m / F.lit(width_micros)).cast("long")
+    width = F.lit(width_micros).cast("long")
+    return F.call_function("div", m - F.pmod(m, width), width)
 
 
 def utc_day_number(micros: Column | str) -> Column:

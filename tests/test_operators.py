@@ -110,3 +110,15 @@ def test_day_bucket_existence_and_offsets(spark):
             if e == "C" and u in anchor_of and t > anchor_of[u]:
                 want[u] = min(want.get(u, t), t)
         assert got == want
+
+
+def test_bucket_of_is_exact_floor_division(spark):
+    from eventlens.functions.time import MINUTE_MICROS, bucket_of
+
+    values = [0, 1, -1, DAY_MICROS, DAY_MICROS - 1, -DAY_MICROS, -DAY_MICROS - 1]
+    # Whole seconds near year 55,800, where a double no longer holds every microsecond.
+    values += [k * DAY_MICROS + d for k in (20_000_000, 20_123_457) for d in (-1, 0, 1, -1_000_000)]
+    df = spark.createDataFrame([(v,) for v in values], "x long")
+    for width in (MINUTE_MICROS, HOUR_MICROS, DAY_MICROS):
+        got = [r[0] for r in df.select(bucket_of("x", width)).collect()]
+        assert got == [v // width for v in values]
