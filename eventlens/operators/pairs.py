@@ -3,6 +3,12 @@
 Pairs are formed from a user's distinct early event *types*, not their events:
 only distinct users are counted per pair, so pairing types gives the same
 answer while the self-join stays bounded by the number of event names.
+
+Pair *counts* go further. A pair's support is at most that of either name, so
+names done by fewer users than the support threshold are dropped first (exact,
+and it stops a flood of one-off names from multiplying pairs). Users are then
+grouped by their sorted set of early names and retention flag; pairs are
+expanded once per distinct set, weighted by its users, instead of once per user.
 """
 
 from __future__ import annotations
@@ -65,14 +71,53 @@ def _scored(df: DataFrame, key: str, users: str, min_users: int) -> DataFrame:
     )
 
 
+def _name_sets(
+    ev: DataFrame, anchor: str, early, window, daily: DataFrame | None, min_users: int
+) -> tuple[DataFrame, DataFrame]:
+    """Per anchored user: retained, and the sorted early names done by >= min_users users."""
+    anchors, flags = _flags(ev, anchor, window, daily)
+    names = early_events(ev, anchors, early).select("user_id", "event").distinct()
+    if min_users > 1:
+        common = (
+            names.groupBy("event")
+            .agg(F.count(F.lit(1)).alias("_users"))
+            .where(F.col("_users") >= min_users)
+            .select("event")
+        )
+        names = names.join(common, "event", "left_semi")
+    sets = names.groupBy("user_id").agg(F.array_sort(F.collect_set("event")).alias("_names"))
+    return flags, sets.join(flags.select("user_id", "retained"), "user_id")
+
+
+def _support_from_sets(sets: DataFrame) -> DataFrame:
+    """event_pair ('e1 + e2', e1 < e2), users_with_pair, retained from per-user name sets."""
+    per_set = sets.groupBy("_names").agg(
+        F.count(F.lit(1)).alias("_users"), F.count_if("retained").alias("_retained")
+    )
+    firsts = per_set.select("_names", "_users", "_retained", F.posexplode("_names").alias("_i", "event1"))
+    # The names are sorted and distinct, so every later name makes an ordered pair.
+    later = F.slice("_names", F.col("_i") + F.lit(2), F.size("_names"))
+    pairs = firsts.select("_users", "_retained", "event1", F.explode(later).alias("event2"))
+    return pairs.groupBy(F.concat("event1", F.lit(" + "), "event2").alias("event_pair")).agg(
+        F.sum("_users").cast("long").alias("users_with_pair"),
+        F.sum("_retained").cast("long").alias("retained"),
+    )
+
+
 def pair_support(
-    ev: DataFrame, anchor: str = ONBOARDING, early=EARLY, window=WEEK1, daily: DataFrame | None = None
+    ev: DataFrame,
+    anchor: str = ONBOARDING,
+    early=EARLY,
+    window=WEEK1,
+    daily: DataFrame | None = None,
+    min_users: int = 1,
 ) -> DataFrame:
-    """Per early pair: event_pair ('e1 + e2'), users_with_pair, retained."""
-    pairs = user_event_pairs(ev, anchor, early, window, daily)
-    return pairs.groupBy(
-        F.concat(F.col("event1"), F.lit(" + "), F.col("event2")).alias("event_pair")
-    ).agg(F.count(F.lit(1)).alias("users_with_pair"), F.count_if("retained").alias("retained"))
+    """Per early pair done by at least ``min_users`` users: event_pair ('e1 + e2'), users_with_pair, retained.
+
+    Pairs below ``min_users`` may be absent or present; callers filter them.
+    """
+    _, sets = _name_sets(ev, anchor, early, window, daily, min_users)
+    return _support_from_sets(sets)
 
 
 def predictive_pairs(
@@ -88,7 +133,7 @@ def predictive_pairs(
 
     event_pair, users_with_pair, retained, retention_rate, predictive_power_score.
     """
-    support = pair_support(ev, anchor, early, window, daily)
+    support = pair_support(ev, anchor, early, window, daily, min_users)
     scored = _scored(support, "event_pair", "users_with_pair", min_users)
     return scored.orderBy(F.desc("predictive_power_score"), F.asc("event_pair")).limit(k)
 
@@ -102,17 +147,8 @@ def pair_metrics(
     precision / (R / N); N anchored users, R retained among them. NULL recall
     and lift when R = 0.
     """
-    anchors, flags = _flags(ev, anchor, window)
-    names = early_events(ev, anchors, early).select("user_id", "event").distinct()
-    a = names.select("user_id", F.col("event").alias("event1"))
-    b = names.select("user_id", F.col("event").alias("event2"))
-    pairs = a.join(b, "user_id").where(F.col("event1") < F.col("event2"))
-    support = (
-        pairs.join(flags.select("user_id", "retained"), "user_id")
-        .groupBy(F.concat("event1", F.lit(" + "), "event2").alias("event_pair"))
-        .agg(F.count(F.lit(1)).alias("users_with_pair"), F.count_if("retained").alias("retained"))
-        .where(F.col("users_with_pair") >= min_users)
-    )
+    flags, sets = _name_sets(ev, anchor, early, window, None, min_users)
+    support = _support_from_sets(sets).where(F.col("users_with_pair") >= min_users)
     n_users = flags.select(F.count(F.lit(1))).scalar()
     n_retained = flags.select(F.count_if("retained")).scalar()
     precision = F.col("retained") / F.col("users_with_pair")

@@ -122,3 +122,47 @@ def test_bucket_of_is_exact_floor_division(spark):
     for width in (MINUTE_MICROS, HOUR_MICROS, DAY_MICROS):
         got = [r[0] for r in df.select(bucket_of("x", width)).collect()]
         assert got == [v // width for v in values]
+
+
+def test_pair_support_matches_brute_force_with_rare_names_pruned(spark):
+    from itertools import combinations
+
+    from eventlens.operators import pairs
+
+    rnd = random.Random(7)
+    common = ["a", "b", "c", "d"]
+    rows, early_sets, retained = [], {}, {}
+    for u in range(60):
+        user = f"u{u}"
+        s0 = BASE + timedelta(hours=u)
+        rows.append(("Finish onboarding", s0, user, None, None))
+        # A few users share each name set; rare names reach only one or two users.
+        names = set(rnd.sample(common, rnd.randint(0, 4)))
+        if u % 17 == 0:
+            names.add(f"rare{u % 2}")
+        for name in names:
+            t = s0 + timedelta(days=1, hours=rnd.randint(0, 119))
+            rows.append((name, t, user, None, None))
+            rows.append((name, t, user, None, None))
+        # Outside the early window: same instant as onboarding and day 6 plus a second.
+        rows.append(("z", s0, user, None, None))
+        rows.append(("z", s0 + timedelta(days=6, seconds=1), user, None, None))
+        back = u % 3 == 0
+        if back:
+            rows.append(("Login", s0 + timedelta(days=7), user, None, None))
+        early_sets[user] = names
+        retained[user] = back
+    ev = spark.createDataFrame(rows, SCHEMA)
+    for min_users in (1, 2, 3, 5):
+        want = {}
+        for user, names in early_sets.items():
+            for e1, e2 in combinations(sorted(names), 2):
+                n, r = want.get(f"{e1} + {e2}", (0, 0))
+                want[f"{e1} + {e2}"] = (n + 1, r + int(retained[user]))
+        want = {k: v for k, v in want.items() if v[0] >= min_users}
+        got = {
+            r.event_pair: (r.users_with_pair, r.retained)
+            for r in pairs.pair_support(ev, min_users=min_users).collect()
+            if r.users_with_pair >= min_users
+        }
+        assert got == want
