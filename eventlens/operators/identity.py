@@ -2,10 +2,13 @@
 
 Users and normalised emails form a bipartite graph; identities are its
 connected components, labelled by their smallest user id. Labels are spread by
-alternating minimum steps (user -> email -> user) until nothing changes, which
-takes about as many rounds as the longest chain of shared emails. Each round is
-two grouped joins, and the labels are checkpointed every round so the plan
-does not grow with the number of rounds.
+alternating minimum steps (user -> email -> user), then each user takes the
+label of its label (pointer jumping), until nothing changes. Labels are always
+user ids of the same component and only decrease, so the fixpoint is the
+component's smallest id; jumping halves chains of labels, so a long chain of
+shared emails needs far fewer rounds than its length. Each round is two
+grouped joins and one join of the labels with themselves, checkpointed so the
+plan does not grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def stitch_identities(ev: DataFrame) -> DataFrame:
     while True:
         per_email = links.join(labels, "user_id").groupBy("email").agg(F.min("label").alias("label"))
         per_user = links.join(per_email, "email").groupBy("user_id").agg(F.min("label").alias("nl"))
-        updated = (
+        spread = (
             labels.join(per_user, "user_id", "left")
             .select(
                 "user_id",
@@ -45,6 +48,13 @@ def stitch_identities(ev: DataFrame) -> DataFrame:
             )
             .checkpoint()
         )
+        # Pointer jumping: take the label of one's label, halving label chains.
+        hop = spread.select(F.col("user_id").alias("label"), F.col("label").alias("_hop"))
+        updated = (
+            spread.join(hop, "label", "left")
+            .select("user_id", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old")
+            .checkpoint()
+        )
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = updated.drop("_old")
         if changed == 0:

@@ -99,6 +99,9 @@ def test_identity_stitching_matches_union_find(spark):
         ("u5", "c@x.example"), ("u9", None), ("u2", "d@x.example"), ("u4", "D@x.example"), ("u4", "e@x.example"),
         ("u8", "e@x.example\t"), ("u6", "ÉLAN@x.example"), ("u0", "élan@x.example"),
     ]
+    # A long chain: c{i} and c{i+1} share the email link{i}, so c00..c40 are one person.
+    rows += [(f"c{i:02d}", f"link{i}@x.example") for i in range(40)]
+    rows += [(f"c{i + 1:02d}", f"link{i}@x.example") for i in range(39, -1, -1)]
     df = spark.createDataFrame(rows, "user_id string, user_email string")
     got = {r.user_id: (r.identity_id, r.emails) for r in stitch_identities(df).collect()}
     parent = {}
