@@ -18,8 +18,8 @@ from eventlens.operators.windows import (
     band_join,
     daily_activity,
     first_anchors,
-    lookback_start,
     of_event,
+    recent_anchors,
     retention_flags,
     timed,
 )
@@ -165,7 +165,7 @@ def retention_by_first_touch(
     ``months``; each user's anchor is their first signup from then on. Sorted by
     rate, descending.
     """
-    anchors = first_anchors(ev, anchor, start=lookback_start(ev, months))
+    anchors = recent_anchors(ev, anchor, months)
     flags = retention_flags(anchors, daily if daily is not None else daily_activity(ev), *window)
     out = _retention_by_tool(flags, first_touch(ev, anchors), [])
     return out.orderBy(F.desc("retention_rate"), F.asc("tool_id"))

@@ -80,6 +80,15 @@ def lookback_start(ev: DataFrame, months: int = 6) -> Column:
     return F.timestamp_seconds(F.unix_date(month).cast("long") * F.lit(86_400))
 
 
+def recent_anchors(ev: DataFrame, anchor: str = ONBOARDING, months: int = 6) -> DataFrame:
+    """Each user's first ``anchor`` event on or after ``lookback_start(ev, months)``.
+
+    user_id, anchor_at, anchor_t. The lookback counts back from the start of
+    the latest event's month, so six months span seven calendar months.
+    """
+    return first_anchors(ev, anchor, start=lookback_start(ev, months))
+
+
 def daily_activity(ev: DataFrame) -> DataFrame:
     """One row per (user_id, UTC day) with events: user_id, day, first_t, last_t, rows."""
     t = epoch_micros("occurred_at")
