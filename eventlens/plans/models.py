@@ -13,7 +13,7 @@ from eventlens.operators import modeling, parsing
 from eventlens.operators.quality import unique_failures
 from eventlens.plans.quality import model_checks
 from eventlens.session import new_run_dir, use_utc
-from eventlens.sources.models import write_table
+from eventlens.sources.models import publish_view, write_table
 from eventlens.sources.tables import event_lines, tracked_events
 
 
@@ -22,8 +22,12 @@ def build_models(stg: DataFrame, out_dir: str) -> dict[str, DataFrame]:
 
     The keyed events are written once and the three marts are derived from the
     stored table. The fact table is partitioned by UTC month. The eight declared
-    checks are written to ``checks``. Returns every table read back.
+    checks are written to ``checks``. The staged events are published as the
+    view ``stg_events`` (computed when read, not stored) and every written table
+    as a view of its own name, so SQL can reach them. Returns every table read
+    back.
     """
+    publish_view(stg, "stg_events")
     int_events = write_table(modeling.key_events(stg), f"{out_dir}/int_events")
     dim_ev = write_table(modeling.dim_events(int_events), f"{out_dir}/dim_events")
     dim_us = write_table(modeling.dim_users(int_events), f"{out_dir}/dim_users")
@@ -31,13 +35,16 @@ def build_models(stg: DataFrame, out_dir: str) -> dict[str, DataFrame]:
         modeling.with_month(modeling.fct_events(int_events)), f"{out_dir}/fct_events", ["month"]
     )
     checks = write_table(model_checks(stg), f"{out_dir}/checks")
-    return {
+    tables = {
         "int_events": int_events,
         "dim_events": dim_ev,
         "dim_users": dim_us,
         "fct_events": fct,
         "checks": checks,
     }
+    for name, table in tables.items():
+        publish_view(table, name)
+    return tables
 
 
 def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,12 @@ def test_event_models_from_raw_lines(spark, data_dir_of):
     n = pq.read_metadata(f"{data_dir}/event_lines.parquet").num_rows
     assert fct.count() == n
     assert fct.columns == ["unique_id", "event_id", "user_id", "tool_id", "occurred_at"]
+    # Every model is reachable from SQL by name; the staging view holds one row per line.
+    assert spark.sql("SELECT count(*) FROM stg_events").first()[0] == n
+    assert spark.sql("SELECT count(*) FROM fct_events").first()[0] == n
+    assert spark.sql("SELECT count(*) FROM checks").first()[0] == 8
+    for name in ("int_events", "dim_events", "dim_users"):
+        assert spark.catalog.tableExists(name)
 
 
 def test_reshard_caps_lines_and_keeps_the_multiset(spark, tmp_path):
