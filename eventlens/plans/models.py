@@ -22,7 +22,7 @@ def build_models(stg: DataFrame, out_dir: str) -> dict[str, DataFrame]:
 
     The keyed events are written once and the three marts are derived from the
     stored table. The fact table is partitioned by UTC month. The eight declared
-    checks are written to ``checks``. The staged events are published as the
+    checks are written to ``checks``, computed from the stored keyed events. The staged events are published as the
     view ``stg_events`` (computed when read, not stored) and every written table
     as a view of its own name, so SQL can reach them. Returns every table read
     back.
@@ -34,7 +34,12 @@ def build_models(stg: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     fct = write_table(
         modeling.with_month(modeling.fct_events(int_events)), f"{out_dir}/fct_events", ["month"]
     )
-    checks = write_table(model_checks(stg), f"{out_dir}/checks")
+    # The checks read the stored keyed events (event_description is event
+    # unchanged), so the raw lines are parsed once, not once more for the checks.
+    staged_again = int_events.select(
+        F.col("event_description").alias("event"), "occurred_at", "user_id", "user_email"
+    )
+    checks = write_table(model_checks(staged_again), f"{out_dir}/checks")
     tables = {
         "int_events": int_events,
         "dim_events": dim_ev,

@@ -43,6 +43,10 @@ def test_event_models_from_raw_lines(spark, data_dir_of):
     assert spark.sql("SELECT count(*) FROM checks").first()[0] == 8
     for name in ("int_events", "dim_events", "dim_users"):
         assert spark.catalog.tableExists(name)
+    from eventlens.plans.quality import model_checks
+
+    direct = model_checks(models.staged_lines(spark, data_dir))
+    assert sorted(map(tuple, spark.table("checks").collect())) == sorted(map(tuple, direct.collect()))
 
 
 def test_reshard_caps_lines_and_keeps_the_multiset(spark, tmp_path):
