@@ -21,7 +21,7 @@ FIELD = 21  # bits of a counter; three are packed in one number
 ONES = sum(1 << at for at in range(0, 63, FIELD))
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]  # first bit and width
 DIFFERING_BITS = 3  # touch three blocks at most and leave two equal
-LONG_LINE = 500  # characters from which edits are estimated from runs of words
+LONG_LINE = 200  # characters from which edits are estimated from runs of words
 
 
 def _counter(bit: int) -> Column:
@@ -47,7 +47,10 @@ def _normalised(line: Column) -> Column:
 
 
 def _runs(words: Column) -> Column:
-    return F.array_distinct(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))))
+    """Distinct hashes of three neighbouring words."""
+    # Zipped rather than looked up by place: a lookup would split the line again for each word.
+    shifted = [F.slice(words, F.lit(i), F.size(words)) for i in (1, 2, 3)]
+    return F.array_distinct(F.transform(F.arrays_zip(*shifted), lambda run: F.xxhash64(run)))
 
 
 def _alike(similarity: float) -> Column:
@@ -96,13 +99,15 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars:
         (a, wide), (b, narrow) = pair
         parts = [F.shiftright("simhash", at).bitwiseAND(F.lit((1 << width) - 1)) for at, width in ((a, wide), (b, narrow))]
         keys.append(F.shiftleft(parts[0], 13).bitwiseOR(parts[1]).bitwiseOR(F.lit(i << 26)))
-    blocks = equal.select("hash", "simhash", F.explode(F.array(*keys)).alias("block"))
+    # Lines of one SimHash are compared with one of them, which alone looks for others.
+    speakers = equal.groupBy("simhash").agg(F.min("hash").alias("hash"))
+    alike = equal.select("hash", "simhash").join(speakers.withColumnRenamed("hash", "other"), "simhash")
+    blocks = speakers.select("hash", "simhash", F.explode(F.array(*keys)).alias("block"))
     other = blocks.select("block", F.col("hash").alias("other"), F.col("simhash").alias("other_simhash"))
     near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash"))) <= DIFFERING_BITS
+    met = blocks.join(other, "block").where((F.col("hash") < F.col("other")) & near).select("hash", "other")
     pairs = stored(
-        blocks.join(other, "block").where((F.col("hash") < F.col("other")) & near)
-        .select(F.col("hash").alias("a"), F.col("other").alias("b")).distinct(),
-        "similar-lines",
+        met.union(alike.where("hash <> other").select("hash", "other")).toDF("a", "b").distinct(), "similar-lines"
     )
     # Fetch the text of the lines that pairs name, each from its first occurrence.
     named = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
@@ -122,11 +127,11 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars:
         .where(~place.eqNullSafe(F.col("kept")))
         .groupBy("key").agg(F.collect_set("at").alias("gone"))
     )
-    every = F.split("text", "\n")
+    every = F.col("every")
     left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("gone"))
     rest = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     whole = docs.select(row_key("doc_id", "text").alias("key"), "text", F.struct(*rest).alias("rest"))
-    return whole.join(gone, "key", "left").select(
+    return whole.join(gone, "key", "left").withColumn("every", F.split("text", "\n")).select(
         "rest.*",
         F.coalesce(F.size(every), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
