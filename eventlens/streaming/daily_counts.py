@@ -2,10 +2,10 @@
 
 A streaming aggregation keeps the exact number of lines per (day, event,
 user_id) in its state store and emits the changed totals each micro-batch. Each
-batch then rewrites only the day partitions it touched of a table of those
-totals: totals, not increments, are written, so replaying a batch after a
-failure writes the same rows again. Daily rows and distinct users are read off
-that table.
+batch adds them to a table as a version of its own. Nothing that is stored is
+read back or overwritten by later batches, so a failed batch can't harm older
+counts, and replaying it writes the same version again. Readers take the newest
+total of each key.
 """
 
 from __future__ import annotations
@@ -13,53 +13,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import dates_in, distinct_day_numbers, utc_date
+from eventlens.functions.time import utc_date
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _overwrite_days(spark: SparkSession, table: str, staging: str):
+VERSION = "version"
+
+
+def _add_version(table: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("day", "event", "user_id", "n").persist()
-        try:
-            # One value per calendar day in the batch: bounded by the calendar.
-            days = distinct_day_numbers(changed, "day")
-            try:
-                current = spark.read.parquet(table)
-            except Exception:
-                current = None
-            if current is not None and days:
-                # A literal filter on the partition column, so only the touched
-                # day folders are read, however long the history.
-                kept = (
-                    current.where(dates_in("day", days))
-                    .select("day", "event", "user_id", "n")
-                    .join(changed.select("day", "event", "user_id"), ["day", "event", "user_id"], "left_anti")
-                )
-                rows = kept.unionByName(changed)
-            else:
-                rows = changed
-            step = f"{staging}/batch={batch_id}"
-            rows.write.mode("overwrite").parquet(step)
-        finally:
-            changed.unpersist()
-        (
-            spark.read.parquet(step)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(table)
-        )
+        batch.select("day", "event", "user_id", "n").write.mode("overwrite").parquet(f"{table}/{VERSION}={batch_id}")
 
     return apply
 
 
+def latest_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The newest total of every day, event and user: day, event, user_id, n."""
+    return spark.read.parquet(table).groupBy("day", "event", "user_id").agg(F.max_by("n", VERSION).alias("n"))
+
+
 def maintain_daily_user_counts(
-    spark: SparkSession, staged: DataFrame, table: str, checkpoint: str, staging: str
+    spark: SparkSession, staged: DataFrame, table: str, checkpoint: str
 ) -> DataFrame:
     """Run the stream of staged events until no input is left, updating ``table``.
 
-    ``table`` holds (day, event, user_id, n) partitioned by day. Returns it.
+    Returns the newest totals: day, event, user_id, n.
     """
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
@@ -69,12 +48,12 @@ def maintain_daily_user_counts(
     query = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_days(spark, table, staging))
+        .foreachBatch(_add_version(table))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table)
+    return latest_totals(spark, table)
 
 
 def daily_counts_from_totals(totals: DataFrame) -> DataFrame:
