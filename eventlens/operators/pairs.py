@@ -98,10 +98,14 @@ def _support_from_sets(sets: DataFrame) -> DataFrame:
     # The names are sorted and distinct, so every later name makes an ordered pair.
     later = F.slice("_names", F.col("_i") + F.lit(2), F.size("_names"))
     pairs = firsts.select("_users", "_retained", "event1", F.explode(later).alias("event2"))
-    return pairs.groupBy(F.concat("event1", F.lit(" + "), "event2").alias("event_pair")).agg(
+    counted = pairs.groupBy("event1", "event2").agg(
         F.sum("_users").cast("long").alias("users_with_pair"),
         F.sum("_retained").cast("long").alias("retained"),
     )
+    # Joined only now: names may hold " + " themselves, so different pairs can read alike.
+    return counted.select(
+        F.concat("event1", F.lit(" + "), "event2").alias("event_pair"), "users_with_pair", "retained"
+    )
 
 
 def pair_support(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.keys import surrogate_key
 from eventlens.operators import modeling, quality
-from eventlens.session import shared_dir, use_utc
+from eventlens.session import new_run_dir, shared_dir, use_utc
+from eventlens.sources.models import write_table
 from eventlens.sources.tables import TRACKED_EVENTS_COLUMNS, event_catalog, tracked_events
 
 # The eight declared checks: (model, column, check).
@@ -122,4 +123,6 @@ def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose event_id has no row in the event-type dimension (empty when consistent)."""
     use_utc(spark)
     keyed = modeling.key_events(tracked_events(spark, data_dir))
-    return quality.check_references(modeling.fct_events(keyed), modeling.dim_events(keyed), "event_id")
+    out = new_run_dir(spark, "references")
+    facts = write_table(modeling.fct_events(keyed), f"{out}/fct_events")
+    return quality.check_references(facts, write_table(modeling.dim_events(keyed), f"{out}/dim_events"), "event_id")

@@ -12,7 +12,7 @@ r AS (
 tot AS (SELECT (SELECT count(*) FROM s) AS n, (SELECT count(*) FROM r) AS rr),
 agg AS (
     SELECT e1 || ' + ' || e2 AS event_pair, count(*) AS n, count(r.user_id) AS ret
-    FROM pairs LEFT JOIN r USING (user_id) GROUP BY 1 HAVING count(*) >= 5
+    FROM pairs LEFT JOIN r USING (user_id) GROUP BY e1, e2 HAVING count(*) >= 5
 )
 SELECT event_pair, ret / agg.n AS precision,
        CASE WHEN tot.rr > 0 THEN ret / tot.rr END AS recall,

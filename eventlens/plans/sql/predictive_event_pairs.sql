@@ -11,7 +11,7 @@ r AS (
 ),
 agg AS (
     SELECT e1 || ' + ' || e2 AS event_pair, count(*) AS n, count(r.user_id) AS ret
-    FROM pairs LEFT JOIN r USING (user_id) GROUP BY 1 HAVING count(*) >= 5
+    FROM pairs LEFT JOIN r USING (user_id) GROUP BY e1, e2 HAVING count(*) >= 5
 )
 SELECT event_pair, n::BIGINT AS users_with_pair, ret::BIGINT AS retained,
        round_even(ret / n, 3) AS retention_rate, round_even(ret / n * ln(n), 3) AS predictive_power_score
