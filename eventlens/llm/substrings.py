@@ -145,12 +145,16 @@ def _kept_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeated(places: DataFrame) -> DataFrame:
     """Places whose hash stands at two places or more, gathered by document."""
+    # Counted apart from the places, as a count is all that unrepeated hashes need to send.
+    hashes = places.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    repeats = places.join(hashes, "hash")
     place = F.struct("key", "at")
-    repeats = places.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("least")).where("n > 1")
+    least = repeats.where("length > 0").groupBy("hash").agg(F.min(place).alias("least"))
+    first = F.coalesce(place == F.col("least"), F.lit(False)).alias("first")
     return (
-        places.join(repeats.drop("n"), "hash")
+        repeats.join(least, "hash", "left")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("at", "length", (place == F.col("least")).alias("first"))).alias("found"))
+        .agg(F.collect_list(F.struct("at", "length", first)).alias("found"))
     )
 
 
@@ -166,9 +170,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     texts = docs.select("doc_id", "text", row_key("doc_id", "text").alias("key"))
     seeds = texts.select("key", "text").mapInArrow(_seeds(window), PLACES)
     around = texts.join(_repeated(seeds), "key", "left")
-    tested = around.where("found is not null").select("key", "text", "found").mapInArrow(
-        _windows_to_test(window), PLACES
-    )
+    # All columns of ``around``, so that Spark uses the shuffled texts again.
+    tested = around.where("found is not null").mapInArrow(_windows_to_test(window), PLACES)
     single = _repeated(tested).withColumnRenamed("found", "single")
     found = F.concat(
         F.filter(F.coalesce("found", F.array()), lambda x: x["length"] > 0),
