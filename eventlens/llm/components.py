@@ -30,5 +30,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(hung.union(least).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
         if now == before:
-            return links.select("node", F.col("to").alias("component"))
+            least = links.select("to", F.col("to").alias("component")).distinct()
+            return links.select("node", F.col("to").alias("component")).union(least)
         before = now
