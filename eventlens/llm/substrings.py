@@ -143,19 +143,16 @@ def _kept_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _repeated(places: DataFrame) -> DataFrame:
-    """Places whose hash stands at two places or more, gathered by document."""
-    # Counted apart from the places, as a count is all that unrepeated hashes need to send.
-    hashes = places.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    repeats = places.join(hashes, "hash")
-    place = F.struct("key", "at")
-    least = repeats.where("length > 0").groupBy("hash").agg(F.min(place).alias("least"))
+def _repeated(places: DataFrame, name_first: bool) -> DataFrame:
+    """Places whose hash stands at two places or more, gathered by document.
+
+    With ``name_first``, one place of every repeated stretch is marked.
+    """
+    place = F.xxhash64("key", "at")
+    least = F.min(F.when(F.col("length") > 0, place)) if name_first else F.lit(None).cast("long")
+    repeats = places.groupBy("hash").agg(F.count("*").alias("n"), least.alias("least")).where("n > 1").drop("n")
     first = F.coalesce(place == F.col("least"), F.lit(False)).alias("first")
-    return (
-        repeats.join(least, "hash", "left")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("at", "length", first)).alias("found"))
-    )
+    return places.join(repeats, "hash").groupBy("key").agg(F.collect_list(F.struct("at", "length", first)).alias("found"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -169,10 +166,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", row_key("doc_id", "text").alias("key"))
     seeds = texts.select("key", "text").mapInArrow(_seeds(window), PLACES)
-    around = texts.join(_repeated(seeds), "key", "left")
+    around = texts.join(_repeated(seeds, name_first=True), "key", "left")
     # All columns of ``around``, so that Spark uses the shuffled texts again.
     tested = around.where("found is not null").mapInArrow(_windows_to_test(window), PLACES)
-    single = _repeated(tested).withColumnRenamed("found", "single")
+    single = _repeated(tested, name_first=False).withColumnRenamed("found", "single")
     found = F.concat(
         F.filter(F.coalesce("found", F.array()), lambda x: x["length"] > 0),
         F.coalesce("single", F.array()),
