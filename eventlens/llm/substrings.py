@@ -30,13 +30,14 @@ def _anchors(batch: pa.RecordBatch, window: int) -> tuple[Words, Anchors]:
 
 
 def _stretches(words: Words, anchors: Anchors, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From each anchor to the end of the first later one that makes ``window`` words.
+    """From each anchor to the end of a later one, long enough to hold all windows up to the next anchor.
 
     Where they end depends on the words alone, so copies have equal stretches.
     Returns the anchors they start at, their lengths and their hashes.
     """
     k = min(RUN, window)
-    last = np.searchsorted(anchors.at, anchors.at + window - k)
+    least = 2 * window - k + 1  # neighbouring anchors are at most window - k + 1 words apart
+    last = np.searchsorted(anchors.at, anchors.at + least - k)
     text_end = np.repeat(words.first[1:], words.counts())
     ok = last < len(anchors.at)
     ok[ok] &= anchors.at[last[ok]] + k <= text_end[anchors.at[ok]]
