@@ -7,7 +7,9 @@ signatures agree often enough are compared on their full sets.
 
 Texts with equal sets are handled as one class, and every class is first compared
 only with the most typical member of each posting list. What these links connect
-needs no more comparing, so a large group costs about one comparison a text.
+needs no more comparing, so a large group costs about one comparison a text. Members
+that a list still holds in different groups are all compared: pair by pair in short
+lists, and part by part in long ones, which are cut in parts of bounded size.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from eventlens.llm.words import mix, run_hashes, sequence_hashes, split_words
 
 POSTED = 32  # coordinates that texts are posted under
 SKETCHED = 256  # coordinates, a byte each, that pairs are judged by
-ALL_PAIRS_UP_TO = 32  # members of a posting list that are all compared with each other
+SHORT_LIST = 32  # members up to which a posting list is joined pair by pair
+PART = 128  # members, on average, in each part of a longer list
 _SIGMAS = 5  # chance of a match being overlooked: below one in a million
 _FACTORS = mix(np.arange(1, SKETCHED + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, SKETCHED + 1001, dtype=np.uint64))
@@ -106,6 +109,31 @@ def _agreeing(matches: int):
     return run
 
 
+def _members(part: pa.StructScalar) -> tuple[np.ndarray, ...]:
+    rows = part.values
+    sketches = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(-1, SKETCHED)
+    return *(rows.field(c).to_numpy() for c in ("id", "group", "n")), np.ascontiguousarray(sketches.T)
+
+
+def _agreeing_across(matches: int, percent: int):
+    """As ``_agreeing``, for all pairs of different groups between two parts of a posting list."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x, y in zip(batch["x"], batch["y"], strict=True):
+                (id_x, group_x, n_x, sketch_x), (id_y, group_y, n_y, sketch_y) = _members(x), _members(y)
+                n_x, same = n_x[:, None], np.zeros((len(id_x), len(id_y)), np.uint16)
+                for a, b in zip(sketch_x, sketch_y, strict=True):
+                    same += a[:, None] == b
+                sized = 100 * np.minimum(n_x, n_y) >= percent * np.maximum(n_x, n_y)
+                i, j = np.nonzero((same >= matches) & sized & (group_x[:, None] != group_y))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(id_x[i], id_y[j])), pa.array(np.maximum(id_x[i], id_y[j]))], names=["a", "b"]
+                )
+
+    return run
+
+
 def _similar(percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,44 +193,54 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
         "postings",
     )
 
-    def hubs(spread: int) -> DataFrame:
-        """Each posted text with the most typical one of its list, or of each of the list's parts."""
-        part = F.pmod(F.xxhash64("id"), F.lit(spread))
-        best = posted.groupBy("value", part.alias("part")).agg(F.max(F.struct("typical", "id")).alias("hub"))
-        return posted.join(best, "value").select("id", F.col("hub.id").alias("hub"))
-
-    def pairs(*found: DataFrame) -> DataFrame:
-        out = None
-        for x in found:
-            a, b = (F.col(c) for c in x.columns)
-            x = x.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-            out = x if out is None else out.union(x)
-        return out.distinct()
+    matches = _least_matches(percent / 100, SKETCHED)
 
     def judged(candidates: DataFrame) -> DataFrame:
         sized = _with_both(candidates, classes, "n", "sketch").where(
             100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
         )
-        return sized.select("a", "b", "sketch_a", "sketch_b").mapInArrow(
-            _agreeing(_least_matches(percent / 100, SKETCHED)), "a long, b long"
-        )
+        return sized.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_agreeing(matches), "a long, b long")
 
     def linked(candidates: DataFrame) -> DataFrame:
-        candidates = stored(judged(candidates), "pairs")
+        candidates = stored(candidates, "pairs")
         ids = candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).distinct()
         sets = texts.join(ids, "doc_id").mapInArrow(_sets(words), "id long, shingles binary")
         return _with_both(candidates, sets, "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
             _similar(percent), "a long, b long"
         )
 
-    first = stored(linked(pairs(hubs(1))), "links")
+    hubs = posted.groupBy("value").agg(F.max(F.struct("typical", "id")).alias("hub"))
+    met = posted.join(hubs, "value").select("id", F.col("hub.id").alias("hub")).where("id <> hub")
+    first = stored(linked(judged(met.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())), "links")
     groups = connected_components(first)
-    few, other = posted.where(F.col("members") <= ALL_PAIRS_UP_TO), posted.select("value", F.col("id").alias("other"))
-    rest = pairs(few.join(other, "value").where("id < other").select("id", "other"), hubs(8))
-    for end in ("a", "b"):
-        group = groups.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}"))
-        rest = rest.join(group, end, "left").withColumn(f"in_{end}", F.coalesce(f"in_{end}", end))
-    second = linked(rest.where("in_a <> in_b").select("a", "b"))
+
+    grouped = posted.join(groups, F.col("id") == F.col("node"), "left").select(
+        "value", "members", "id", F.coalesce("component", "id").alias("group")
+    )
+    short, other = grouped.where(F.col("members") <= SHORT_LIST), grouped.select("value", F.col("id").alias("b"), F.col("group").alias("other"))
+    near = judged(short.join(other, "value").where("id < b and group <> other").select(F.col("id").alias("a"), "b").distinct())
+
+    # In a long list, the members outside its largest group are compared with all members.
+    long = grouped.where(F.col("members") > SHORT_LIST)
+    largest = (
+        long.groupBy("value", "group").agg(F.count("*").alias("size"))
+        .groupBy("value").agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("size").alias("all"))
+        .where("all > largest.size")
+    )
+    open_lists = stored(
+        long.join(largest, "value").join(classes.select("id", "n", "sketch"), "id").select(
+            "value", "all", (F.col("group") != F.col("largest.group")).alias("outside"), F.struct("id", "group", "n", "sketch").alias("member")
+        ),
+        "long-lists",
+    )
+
+    def parts(members: DataFrame, name: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("member.id"), F.ceil(F.col("all") / PART))
+        return members.groupBy("value", part.alias(f"part_{name}")).agg(F.collect_list("member").alias(name))
+
+    across = parts(open_lists.where("outside"), "x").join(parts(open_lists, "y"), "value").select("x", "y")
+    far = across.mapInArrow(_agreeing_across(matches, percent), "a long, b long")
+    second = linked(near.union(far).distinct())
     groups = connected_components(first.union(second))
 
     named = classes.join(groups, F.col("id") == F.col("node"), "left").select(

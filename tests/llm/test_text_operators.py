@@ -58,19 +58,42 @@ def test_repeated_passages_match_brute_force(docs):
     assert Counter(tuple(r) for r in substrings.remove_repeated_passages(docs).collect()) == want
 
 
-def test_near_duplicates_match_brute_force(docs):
+def _similar_groups(rows: list, percent: int) -> set[tuple]:
+    """All pairs compared: doc_id, set size, smallest linked doc_id, and whether that is its own."""
     sets = {}
-    for r in docs.where("doc_id is not null").collect():
+    for r in rows:
         words = _spaced(_lower(r.text))
         sets[r.doc_id] = {tuple(words[a : a + 5]) for a in range(max(1, len(words) - 4))} if words else set()
+    links = [
+        (a, b) for a, x in sets.items() for b, y in sets.items() if a < b and x and y and 100 * len(x & y) >= percent * len(x | y)
+    ]
     group = {i: i for i in sets}
-    for _ in sets:  # as often as a chain can be long
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    group[a] = group[b] = min(group[a], group[b])
+    before = None
+    while before != group:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {(i, len(s), group[i], group[i] == i) for i, s in sets.items()}
+
+
+def test_near_duplicates_match_brute_force(docs):
     got = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect() if r.doc_id is not None}
-    assert got == {(i, len(s), group[i], group[i] == i) for i, s in sets.items()}
+    assert got == _similar_groups(docs.where("doc_id is not null").collect(), 80)
+
+
+def test_near_duplicates_in_a_large_group_at_the_threshold_match_brute_force(spark):
+    """Made up for the test: 400 versions of one text, many of which are similar to a few others only."""
+    rng = random.Random(5)
+    versions = [[rng.choice(WORDS) for _ in range(150)]]
+    while len(versions) < 400:
+        edited = list(rng.choice(versions[-40:]))
+        for at in rng.sample(range(150), rng.randint(1, 6)):
+            edited[at] = rng.choice(WORDS)
+        versions.append(edited)
+    rows = spark.createDataFrame([(i, " ".join(v)) for i, v in enumerate(versions)], "doc_id long, text string")
+    want = _similar_groups(rows.collect(), 85)
+    assert 1 < sum(kept for *_, kept in want) < 400
+    assert {tuple(r) for r in near_duplicates.near_duplicates(rows, 85).collect()} == want
 
 
 def test_benchmark_hits_match_brute_force(spark, docs):
