@@ -28,7 +28,7 @@ from eventlens.llm.words import mix, run_hashes, sequence_hashes, split_words
 POSTED = 32  # coordinates that texts are posted under
 SKETCHED = 256  # coordinates, a byte each, that pairs are judged by
 SHORT_LIST = 32  # members up to which a posting list is joined pair by pair
-PART = 128  # members, on average, in each part of a longer list
+PART_BYTES = 1 << 19  # in each part of a longer list, on average
 _SIGMAS = 5  # chance of a match being overlooked: below one in a million
 _FACTORS = mix(np.arange(1, SKETCHED + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, SKETCHED + 1001, dtype=np.uint64))
@@ -109,40 +109,61 @@ def _agreeing(matches: int):
     return run
 
 
-def _members(part: pa.StructScalar) -> tuple[np.ndarray, ...]:
-    rows = part.values
-    sketches = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(-1, SKETCHED)
-    return *(rows.field(c).to_numpy() for c in ("id", "group", "n")), np.ascontiguousarray(sketches.T)
+def _are_similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
 
 
-def _agreeing_across(matches: int, percent: int):
-    """As ``_agreeing``, for all pairs of different groups between two parts of a posting list."""
-
+def _similar(percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                (id_x, group_x, n_x, sketch_x), (id_y, group_y, n_y, sketch_y) = _members(x), _members(y)
-                n_x, same = n_x[:, None], np.zeros((len(id_x), len(id_y)), np.uint16)
-                for a, b in zip(sketch_x, sketch_y, strict=True):
-                    same += a[:, None] == b
-                sized = 100 * np.minimum(n_x, n_y) >= percent * np.maximum(n_x, n_y)
-                i, j = np.nonzero((same >= matches) & sized & (group_x[:, None] != group_y))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(id_x[i], id_y[j])), pa.array(np.maximum(id_x[i], id_y[j]))], names=["a", "b"]
-                )
+            sets = ((np.frombuffer(s.as_py(), np.uint64) for s in pair) for pair in zip(batch["shingles_a"], batch["shingles_b"], strict=True))
+            keep = [_are_similar(x, y, percent) for x, y in sets]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
-def _similar(percent: int):
+class _Part:
+    """Members of a posting list, one array for each property."""
+
+    def __init__(self, members: pa.ListScalar):
+        rows = members.values
+        self.id, self.group, self.n, self.coordinates = (rows.field(c).to_numpy() for c in ("id", "group", "n", "coordinates"))
+        self.posted = rows.field("posted").flatten().to_numpy().reshape(-1, POSTED)
+        sketches = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(-1, SKETCHED)
+        self.sketch = np.ascontiguousarray(sketches.T)
+        self.shingles = [np.frombuffer(s, np.uint64) for s in rows.field("shingles").to_pylist()]
+
+
+def _links_between(x: _Part, y: _Part, coordinate: int, matches: int, percent: int) -> Iterator[tuple[int, int]]:
+    """A link for every two groups that have one between these parts of a posting list.
+
+    Two texts may share several lists. They are compared in that of their first shared coordinate.
+    """
+    same = np.zeros((len(x.id), len(y.id)), np.uint16)
+    for a, b in zip(x.sketch, y.sketch, strict=True):
+        same += a[:, None] == b
+    sized = 100 * np.minimum(x.n[:, None], y.n) >= percent * np.maximum(x.n[:, None], y.n)
+    near = (same >= matches) & sized & (x.group[:, None] != y.group)
+    linked = set()
+    for i in np.flatnonzero(near.any(axis=1)):
+        others = np.flatnonzero(near[i])
+        both = (x.coordinates[i] & y.coordinates[others])[:, None] >> np.arange(POSTED) & 1
+        shared = (x.posted[i] == y.posted[others]) & (both > 0)
+        for j in others[shared.argmax(axis=1) == coordinate]:
+            groups = (x.group[i], y.group[j])
+            if groups not in linked and _are_similar(x.shingles[i], y.shingles[j], percent):
+                linked.add(groups)
+                yield x.id[i], y.id[j]
+
+
+def _similar_across(matches: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["shingles_a"], batch["shingles_b"], strict=True):
-                x, y = (np.frombuffer(s.as_py(), np.uint64) for s in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for at, x, y in zip(batch["coordinate"].to_pylist(), batch["x"], batch["y"], strict=True):
+                links = np.array(list(_links_between(_Part(x), _Part(y), at, matches, percent)), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
     return run
 
@@ -187,9 +208,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     )
     # Values that no other text has come first in the order, but lead to no pair.
     to_post = F.greatest(F.lit(0), F.size("by_rarity") - (POSTED - prefix))
+    chosen = F.slice("by_rarity", F.lit(1), to_post)
+    bits = F.transform(chosen, lambda x: F.pow(F.lit(2), x.value.bitwiseAND(F.lit(63))).cast("long"))
     posted = stored(
-        shared.select("id", "typical", F.explode(F.slice("by_rarity", F.lit(1), to_post)).alias("x"))
-        .select("id", "typical", "x.members", "x.value"),
+        shared.select("id", "typical", F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a + b).alias("coordinates"), F.explode(chosen).alias("x"))
+        .select("id", "typical", "coordinates", "x.members", "x.value"),
         "postings",
     )
 
@@ -201,11 +224,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
         )
         return sized.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_agreeing(matches), "a long, b long")
 
+    def sets(ids: DataFrame) -> DataFrame:
+        return texts.join(ids.toDF("doc_id").distinct(), "doc_id").mapInArrow(_sets(words), "id long, shingles binary")
+
     def linked(candidates: DataFrame) -> DataFrame:
         candidates = stored(candidates, "pairs")
-        ids = candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).distinct()
-        sets = texts.join(ids, "doc_id").mapInArrow(_sets(words), "id long, shingles binary")
-        return _with_both(candidates, sets, "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
+        named = sets(candidates.select("a").union(candidates.select("b")))
+        return _with_both(candidates, named, "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
             _similar(percent), "a long, b long"
         )
 
@@ -215,32 +240,32 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     groups = connected_components(first)
 
     grouped = posted.join(groups, F.col("id") == F.col("node"), "left").select(
-        "value", "members", "id", F.coalesce("component", "id").alias("group")
+        "value", "members", "coordinates", "id", F.coalesce("component", "id").alias("group")
     )
     short, other = grouped.where(F.col("members") <= SHORT_LIST), grouped.select("value", F.col("id").alias("b"), F.col("group").alias("other"))
     near = judged(short.join(other, "value").where("id < b and group <> other").select(F.col("id").alias("a"), "b").distinct())
 
     # In a long list, the members outside its largest group are compared with all members.
-    long = grouped.where(F.col("members") > SHORT_LIST)
+    long = grouped.where(F.col("members") > SHORT_LIST).join(classes.select("id", "n", "posted", "sketch"), "id")
+    size = F.sum(8 * F.col("n") + 8 * POSTED + SKETCHED)
     largest = (
-        long.groupBy("value", "group").agg(F.count("*").alias("size"))
-        .groupBy("value").agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("size").alias("all"))
-        .where("all > largest.size")
-    )
-    open_lists = stored(
-        long.join(largest, "value").join(classes.select("id", "n", "sketch"), "id").select(
-            "value", "all", (F.col("group") != F.col("largest.group")).alias("outside"), F.struct("id", "group", "n", "sketch").alias("member")
-        ),
-        "long-lists",
+        long.groupBy("value", "group").agg(F.count("*").alias("size"), size.alias("bytes"))
+        .groupBy("value").agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("bytes").alias("bytes"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .select("value", F.col("largest.group").alias("largest"), F.ceil(F.col("bytes") / PART_BYTES).alias("parts"))
     )
+    unlinked = stored(long.join(largest, "value"), "long-lists")
+    member = F.struct("id", "group", "n", "coordinates", "posted", "sketch", "shingles")
+    members = unlinked.join(sets(unlinked.select("id")), "id").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
 
-    def parts(members: DataFrame, name: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("member.id"), F.ceil(F.col("all") / PART))
-        return members.groupBy("value", part.alias(f"part_{name}")).agg(F.collect_list("member").alias(name))
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("value", "part").agg(F.collect_list(member).alias(name)).drop("part")
 
-    across = parts(open_lists.where("outside"), "x").join(parts(open_lists, "y"), "value").select("x", "y")
-    far = across.mapInArrow(_agreeing_across(matches, percent), "a long, b long")
-    second = linked(near.union(far).distinct())
+    across = parts(members.where(F.col("group") != F.col("largest")), "x").join(parts(members, "y"), "value")
+    far = across.select(F.col("value").bitwiseAND(F.lit(63)).alias("coordinate"), "x", "y").mapInArrow(
+        _similar_across(matches, percent), "a long, b long"
+    )
+    second = linked(near).union(far)
     groups = connected_components(first.union(second))
 
     named = classes.join(groups, F.col("id") == F.col("node"), "left").select(
