@@ -6,10 +6,11 @@ first; two similar texts must meet in that prefix. Colliding pairs whose
 signatures agree often enough are compared on their full sets.
 
 Texts with equal sets are handled as one class, and every class is first compared
-only with the most typical member of each posting list. What these links connect
-needs no more comparing, so a large group costs about one comparison a text. Members
-that a list still holds in different groups are all compared: pair by pair in short
-lists, and part by part in long ones, which are cut in parts of bounded size.
+only with the most typical members of each posting list: one in short lists, a few in
+long ones. What these links connect needs no more comparing, so a large group costs a
+few comparisons a text. Members that a list still holds in different groups are all
+compared: pair by pair in short lists, and part by part in long ones, which are cut in
+parts of bounded size.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from eventlens.llm.words import mix, run_hashes, sequence_hashes, split_words
 POSTED = 32  # coordinates that texts are posted under
 SKETCHED = 256  # coordinates, a byte each, that pairs are judged by
 SHORT_LIST = 32  # members up to which a posting list is joined pair by pair
-PART_BYTES = 1 << 19  # in each part of a longer list, on average
+HUBS = 8  # typical members that all members of a longer list are compared with first
+PART_BYTES = 1 << 21  # in each part of a longer list, on average
 _SIGMAS = 5  # chance of a match being overlooked: below one in a million
 _FACTORS = mix(np.arange(1, SKETCHED + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, SKETCHED + 1001, dtype=np.uint64))
@@ -127,13 +129,12 @@ def _similar(percent: int):
 class _Part:
     """Members of a posting list, one array for each property."""
 
-    def __init__(self, members: pa.ListScalar):
-        rows = members.values
-        self.id, self.group, self.n, self.coordinates = (rows.field(c).to_numpy() for c in ("id", "group", "n", "coordinates"))
-        self.posted = rows.field("posted").flatten().to_numpy().reshape(-1, POSTED)
-        sketches = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(-1, SKETCHED)
+    def __init__(self, rows: pa.Table):
+        self.id, self.group, self.n, self.coordinates = (rows[c].to_numpy() for c in ("id", "group", "n", "coordinates"))
+        self.posted = np.array(rows["posted"].to_pylist(), np.int64).reshape(-1, POSTED)
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCHED)
         self.sketch = np.ascontiguousarray(sketches.T)
-        self.shingles = [np.frombuffer(s, np.uint64) for s in rows.field("shingles").to_pylist()]
+        self.shingles = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
 
 
 def _links_between(x: _Part, y: _Part, coordinate: int, matches: int, percent: int) -> Iterator[tuple[int, int]]:
@@ -159,11 +160,11 @@ def _links_between(x: _Part, y: _Part, coordinate: int, matches: int, percent: i
 
 
 def _similar_across(matches: int, percent: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, x, y in zip(batch["coordinate"].to_pylist(), batch["x"], batch["y"], strict=True):
-                links = np.array(list(_links_between(_Part(x), _Part(y), at, matches, percent)), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+    def run(members: pa.Table) -> pa.Table:
+        coordinate = members["value"][0].as_py() % 64
+        x, y = (_Part(members.filter(pa.compute.equal(members["apart"], side))) for side in (True, False))
+        links = np.array(list(_links_between(x, y, coordinate, matches, percent)), np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     return run
 
@@ -234,7 +235,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
             _similar(percent), "a long, b long"
         )
 
-    hubs = posted.groupBy("value").agg(F.max(F.struct("typical", "id")).alias("hub"))
+    share = F.when(F.col("members") > SHORT_LIST, F.pmod(F.xxhash64("id"), F.lit(HUBS))).otherwise(0)
+    hubs = posted.groupBy("value", share).agg(F.max(F.struct("typical", "id")).alias("hub")).select("value", "hub")
     met = posted.join(hubs, "value").select("id", F.col("hub.id").alias("hub")).where("id <> hub")
     first = stored(linked(judged(met.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())), "links")
     groups = connected_components(first)
@@ -250,19 +252,29 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     size = F.sum(8 * F.col("n") + 8 * POSTED + SKETCHED)
     largest = (
         long.groupBy("value", "group").agg(F.count("*").alias("size"), size.alias("bytes"))
-        .groupBy("value").agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("bytes").alias("bytes"), F.count("*").alias("groups"))
+        .groupBy("value").agg(F.max(F.struct("size", "group", "bytes")).alias("largest"), F.sum("bytes").alias("bytes"), F.count("*").alias("groups"))
         .where("groups > 1")
-        .select("value", F.col("largest.group").alias("largest"), F.ceil(F.col("bytes") / PART_BYTES).alias("parts"))
+        .select(
+            "value",
+            F.col("largest.group").alias("largest"),
+            F.ceil((F.col("bytes") - F.col("largest.bytes")) / PART_BYTES).alias("parts_apart"),
+            F.ceil(F.col("bytes") / PART_BYTES).alias("parts"),
+        )
     )
     unlinked = stored(long.join(largest, "value"), "long-lists")
-    member = F.struct("id", "group", "n", "coordinates", "posted", "sketch", "shingles")
-    members = unlinked.join(sets(unlinked.select("id")), "id").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("value", "part").agg(F.collect_list(member).alias(name)).drop("part")
+    members = unlinked.join(sets(unlinked.select("id")), "id")
+
+    def side(rows: DataFrame, apart: bool, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
+        """Rows by the part that they are in, once for every part of the other side."""
+        return rows.select(
+            "value", "id", "group", "n", "coordinates", "posted", "sketch", "shingles", F.lit(apart).alias("apart"),
+            F.pmod(F.xxhash64("id"), own_parts).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_parts) - 1)).alias(other),
+        )
 
-    across = parts(members.where(F.col("group") != F.col("largest")), "x").join(parts(members, "y"), "value")
-    far = across.select(F.col("value").bitwiseAND(F.lit(63)).alias("coordinate"), "x", "y").mapInArrow(
+    outside = side(members.where(F.col("group") != F.col("largest")), True, "x", "parts_apart", "y", "parts")
+    every = side(members, False, "y", "parts", "x", "parts_apart")
+    far = outside.unionByName(every).groupBy("value", "x", "y").applyInArrow(
         _similar_across(matches, percent), "a long, b long"
     )
     second = linked(near).union(far)
