@@ -20,7 +20,7 @@ from eventlens.llm.tables import row_key, stored
 FIELD = 21  # bits of a counter; three are packed in one number
 ONES = sum(1 << at for at in range(0, 63, FIELD))
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]  # first bit and width
-DIFFERING_BITS = 3  # touch three blocks at most and leave two equal
+DIFFERING_BITS = 8
 LONG_LINE = 200  # characters from which edits are estimated from runs of words
 
 
@@ -84,7 +84,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars:
     words = (
         split.select("doc_id", "key", "at", _normalised(F.col("line")).alias("line"))
         .where(F.length("line") >= least_chars)
-        .select("doc_id", "key", "at", F.xxhash64("line").alias("hash"), F.explode(F.split("line", " ")).alias("word"))
+        .select("doc_id", "key", "at", F.xxhash64("line").alias("hash"), F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
         .withColumn("word", F.xxhash64("word"))
     )
     counted = words.groupBy("doc_id", "key", "at", "hash").agg(F.count("*").alias("words"), *map(_counter, range(FIELD)))
