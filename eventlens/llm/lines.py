@@ -1,8 +1,10 @@
 """Removing lines that a corpus repeats, word for word or nearly so.
 
-Lines are normalised, and equal ones are counted as one. The others get a SimHash,
-and two lines whose SimHashes differ in few bits agree in two of its blocks at
-least, so they meet in a join on pairs of blocks. Their edit similarity is then
+Lines are normalised, and equal ones are counted as one. The others get a SimHash of
+their distinct words, as frequent words would make all long lines look alike; only lines
+that mostly repeat themselves count every word. Two lines whose SimHashes differ in up to three bits agree in two
+of its blocks at least, and those that differ in a few more mostly do, so they meet in a
+join on pairs of blocks. Their edit similarity is then
 checked. Of every connected group one occurrence stays. Everything here is a Spark
 expression or join.
 """
@@ -19,8 +21,9 @@ from eventlens.llm.tables import row_key, stored
 
 FIELD = 21  # bits of a counter; three are packed in one number
 ONES = sum(1 << at for at in range(0, 63, FIELD))
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]  # first bit and width
-DIFFERING_BITS = 8
+BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]  # first bit and width; three differing bits leave two equal
+DIFFERING_BITS = 8  # up to which lines that meet are compared
+REPETITIVE = 4  # times that a line says its words on average, from which repeats count in its SimHash
 LONG_LINE = 200  # characters from which edits are estimated from runs of words
 
 
@@ -30,7 +33,7 @@ def _counter(bit: int) -> Column:
 
 
 def _simhash() -> Column:
-    """63 bits, each set if more than half of a line's words have it set in their hash.
+    """63 bits, each set if more than half of a line's counted words have it set in their hash.
 
     A line of a million words or more gets its own hash, so it is only found equal.
     """
@@ -42,8 +45,9 @@ def _simhash() -> Column:
     return F.when(F.col("words") < 1 << (FIELD - 1), out).otherwise(F.shiftrightunsigned("hash", 1))
 
 
-def _normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
+def _normalised(text: Column) -> Column:
+    """Lower-cased letters of a text, with one space for all else between them but line ends."""
+    return F.regexp_replace(F.lower(text), r"[^a-z\n\p{L}]+", " ")
 
 
 def _runs(words: Column) -> Column:
@@ -72,19 +76,22 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars:
 
     Lines are compared in lower case with all but letters taken as one space. Those
     of fewer than ``least_chars`` characters are left alone, and so are empty ones.
-    Two lines are similar if their SimHashes differ in at most three bits and at
-    most a share of 1 - ``similarity`` of the characters is edited. The occurrence with the
+    Two lines are similar if at most a share of 1 - ``similarity`` of the characters is
+    edited; pairs whose SimHashes differ in more than three bits can be missed. The occurrence with the
     smallest doc_id and line number stays. Returns the columns of ``docs`` with what is
     left of text, and n_lines and n_removed (which replace columns of those names); a
     null text stays null and has no lines. Rows that repeat a doc_id are documents of
     their own unless they repeat the text too: those count as one.
     """
     texts = docs.select("doc_id", "text", row_key("doc_id", "text").alias("key"))
-    split = texts.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    split = texts.select("doc_id", "key", F.posexplode(F.split(_normalised(F.col("text")), "\n")).alias("at", "line"))
+    repetitive = REPETITIVE * F.size("distinct") < F.size("all")
     words = (
-        split.select("doc_id", "key", "at", _normalised(F.col("line")).alias("line"))
+        split.select("doc_id", "key", "at", F.trim("line").alias("line"))
         .where(F.length("line") >= least_chars)
-        .select("doc_id", "key", "at", F.xxhash64("line").alias("hash"), F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
+        .select("doc_id", "key", "at", F.xxhash64("line").alias("hash"), F.split("line", " ").alias("all"))
+        .withColumn("distinct", F.array_distinct("all"))
+        .select("doc_id", "key", "at", "hash", F.explode(F.when(repetitive, F.col("all")).otherwise(F.col("distinct"))).alias("word"))
         .withColumn("word", F.xxhash64("word"))
     )
     counted = words.groupBy("doc_id", "key", "at", "hash").agg(F.count("*").alias("words"), *map(_counter, range(FIELD)))
@@ -111,9 +118,14 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars:
     )
     # Fetch the text of the lines that pairs name, each from its first occurrence.
     named = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
-    wanted = named.join(equal, "hash").select("hash", "place.key", "place.at")
-    found = texts.select("key", "text").join(wanted, "key").select(
-        "hash", _normalised(F.get(F.split("text", "\n"), F.col("at"))).alias("line")
+    wanted = named.join(equal, "hash").groupBy("place.key").agg(F.collect_list(F.struct("hash", "place.at")).alias("wanted"))
+    every = F.col("every")
+    found = (
+        texts.join(wanted, "key")
+        .select("wanted", F.split("text", "\n").alias("every"))
+        .select(F.explode(F.transform("wanted", lambda x: F.struct(x.hash.alias("hash"), F.get(every, x.at).alias("line")))).alias("x"))
+        .select("x.hash", F.trim(_normalised(F.col("x.line"))).alias("line"))
+        .dropDuplicates(["hash"])
     )
     for end in ("a", "b"):
         pairs = pairs.join(found.select(F.col("hash").alias(end), F.col("line").alias(f"line_{end}")), end)
@@ -127,7 +139,6 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars:
         .where(~place.eqNullSafe(F.col("kept")))
         .groupBy("key").agg(F.collect_set("at").alias("gone"))
     )
-    every = F.col("every")
     left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("gone"))
     rest = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     whole = docs.select(row_key("doc_id", "text").alias("key"), "text", F.struct(*rest).alias("rest"))
