@@ -110,26 +110,39 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars:
     speakers = equal.groupBy("simhash").agg(F.min("hash").alias("hash"))
     alike = equal.select("hash", "simhash").join(speakers.withColumnRenamed("hash", "other"), "simhash")
     blocks = speakers.select("hash", "simhash", F.explode(F.array(*keys)).alias("block"))
-    other = blocks.select("block", F.col("hash").alias("other"), F.col("simhash").alias("other_simhash"))
-    near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash"))) <= DIFFERING_BITS
-    met = blocks.join(other, "block").where((F.col("hash") < F.col("other")) & near).select("hash", "other")
-    pairs = stored(
-        met.union(alike.where("hash <> other").select("hash", "other")).toDF("a", "b").distinct(), "similar-lines"
+    shared = blocks.groupBy("block").agg(F.min(F.struct("hash", "simhash")).alias("hub"), F.count("*").alias("members"))
+    posted = stored(blocks.join(shared.where("members > 1"), "block").drop("members"), "shared-blocks")
+
+    def near(other: str) -> Column:
+        return F.bit_count(F.col("simhash").bitwiseXOR(F.col(other))) <= DIFFERING_BITS
+
+    def similar(met: DataFrame) -> DataFrame:
+        """Those of these pairs whose lines, fetched from their first occurrences, are alike."""
+        pairs = stored(met.toDF("a", "b").distinct(), "met-lines")
+        named = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
+        wanted = named.join(equal, "hash").groupBy("place.key").agg(F.collect_list(F.struct("hash", "place.at")).alias("wanted"))
+        found = (
+            texts.join(wanted, "key")
+            .select("wanted", F.split("text", "\n").alias("every"))
+            .select(F.explode(F.transform("wanted", lambda x: F.struct(x.hash.alias("hash"), F.get("every", x.at).alias("line")))).alias("x"))
+            .select("x.hash", F.trim(_normalised(F.col("x.line"))).alias("line"))
+            .dropDuplicates(["hash"])
+        )
+        for end in ("a", "b"):
+            pairs = pairs.join(found.select(F.col("hash").alias(end), F.col("line").alias(f"line_{end}")), end)
+        return stored(pairs.where(_alike(similarity)).select("a", "b"), "similar-lines")
+
+    # All lines of a block are first compared with one of them. Only those still in different groups are then compared.
+    with_hub = posted.where((F.col("hash") != F.col("hub.hash")) & near("hub.simhash")).select("hash", "hub.hash")
+    first = similar(with_hub.union(alike.where("hash <> other").select("hash", "other")))
+    members = posted.join(connected_components(first), F.col("hash") == F.col("node"), "left").select(
+        "block", "hash", "simhash", F.coalesce("component", "hash").alias("group")
     )
-    # Fetch the text of the lines that pairs name, each from its first occurrence.
-    named = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
-    wanted = named.join(equal, "hash").groupBy("place.key").agg(F.collect_list(F.struct("hash", "place.at")).alias("wanted"))
-    every = F.col("every")
-    found = (
-        texts.join(wanted, "key")
-        .select("wanted", F.split("text", "\n").alias("every"))
-        .select(F.explode(F.transform("wanted", lambda x: F.struct(x.hash.alias("hash"), F.get(every, x.at).alias("line")))).alias("x"))
-        .select("x.hash", F.trim(_normalised(F.col("x.line"))).alias("line"))
-        .dropDuplicates(["hash"])
-    )
-    for end in ("a", "b"):
-        pairs = pairs.join(found.select(F.col("hash").alias(end), F.col("line").alias(f"line_{end}")), end)
-    groups = connected_components(pairs.where(_alike(similarity)).select("a", "b"))
+    apart = members.groupBy("block").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
+    members = stored(members.join(apart.select("block"), "block"), "blocks-apart")
+    other = members.toDF("block", "other", "other_simhash", "other_group")
+    met = members.join(other, "block").where((F.col("hash") < F.col("other")) & (F.col("group") != F.col("other_group")) & near("other_simhash"))
+    groups = connected_components(first.union(similar(met.select("hash", "other"))))
 
     grouped = equal.join(groups, F.col("hash") == F.col("node"), "left").withColumn("group", F.coalesce("component", "hash"))
     first = grouped.groupBy("group").agg(F.min("place").alias("kept"), F.sum("n").alias("n")).where("n > 1")
@@ -139,6 +152,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars:
         .where(~place.eqNullSafe(F.col("kept")))
         .groupBy("key").agg(F.collect_set("at").alias("gone"))
     )
+    every = F.col("every")
     left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("gone"))
     rest = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     whole = docs.select(row_key("doc_id", "text").alias("key"), "text", F.struct(*rest).alias("rest"))
