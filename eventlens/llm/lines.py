@@ -1,74 +1,73 @@
 """Removing lines that a corpus repeats, word for word or nearly so.
 
-Lines are normalised, and equal ones are counted as one. The others get a SimHash of
-their distinct words, as frequent words would make all long lines look alike; only lines
-that mostly repeat themselves count every word. Two lines whose SimHashes differ in up to three bits agree in two
-of its blocks at least, and those that differ in a few more mostly do, so they meet in a
-join on pairs of blocks. Their edit similarity is then
-checked. Of every connected group one occurrence stays. Everything here is a Spark
+Lines are normalised, and equal ones are counted as one. Similar lines share most of
+their words in the same order, so each line is posted under pairs of words that stand next to
+each other or have one between them. The longest pairs are taken, as short words stand next
+to each other everywhere. Lines of few words, and those of scripts that put no spaces between words, are
+posted under pieces of their letters too. Lines that share a posting are compared by
+edits. Of every connected group one occurrence stays. Everything here is a Spark
 expression or join.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
 from eventlens.llm.tables import row_key, stored
 
-FIELD = 21  # bits of a counter; three are packed in one number
-ONES = sum(1 << at for at in range(0, 63, FIELD))
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]  # first bit and width; three differing bits leave two equal
-DIFFERING_BITS = 8  # up to which lines that meet are compared
-REPETITIVE = 4  # times that a line says its words on average, from which repeats count in its SimHash
-LONG_LINE = 200  # characters from which edits are estimated from runs of words
-
+KEYS = 16  # pairs of words, and pieces of letters, under which a line is posted
+FEW_WORDS = 6  # under which a line has pieces of PIECE letters too: one changed word can touch all its pairs
+PIECE = 8
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"  # Thai to Khmer, Japanese, Chinese
+UNSPACED_PIECE = 4
+LONG_LINE = 200  # characters from which edited words are counted instead of edited characters
 
-def _counter(bit: int) -> Column:
-    """Adds up bits ``bit``, ``bit`` + 21 and ``bit`` + 42 of all word hashes in one number."""
-    return F.try_sum(F.shiftrightunsigned("word", bit).bitwiseAND(F.lit(ONES))).alias(f"bits{bit}")
 
+def _normalised(text: Column) -> Column:
+    """Lower-cased letters of a text, with one space for all else between them but line ends."""
+    return F.regexp_replace(F.lower(text), r"[^a-z\n\p{L}]+", " ")
 
-def _simhash() -> Column:
-    """63 bits, each set if more than half of a line's counted words have it set in their hash.
 
-    A line of a million words or more gets its own hash, so it is only found equal.
-    """
-    majority = F.lit(1 << (FIELD - 1)) - F.floor(F.col("words") / 2) - 1
-    out = F.lit(0).cast("long")
-    for bit in range(FIELD):
-        more = F.shiftright(F.col(f"bits{bit}") + majority * F.lit(ONES), FIELD - 1).bitwiseAND(F.lit(ONES))
-        out = out.bitwiseOR(F.shiftleft(more, bit))
-    return F.when(F.col("words") < 1 << (FIELD - 1), out).otherwise(F.shiftrightunsigned("hash", 1))
+def _pair(a: Column, b: Column) -> Column:
+    """A number for two words that is smaller the longer they are."""
+    size = F.least(F.octet_length(a) + F.octet_length(b), F.lit(63)).cast("long")
+    return F.when(b.isNotNull(), F.shiftleft(63 - size, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7)))
 
 
-def _normalised(text: Column) -> Column:
-    """Lower-cased letters of a text, with one space for all else between them but line ends."""
-    return F.regexp_replace(F.lower(text), r"[^a-z\n\p{L}]+", " ")
+def _pieces(letters: Column, n: int) -> Column:
+    """Hashes of ``n`` neighbouring letters."""
+    shifted = [F.slice(letters, F.lit(i + 1), F.size(letters)) for i in range(n)]
+    return F.transform(F.arrays_zip(*shifted), lambda piece: F.xxhash64(piece))
 
 
-def _runs(words: Column) -> Column:
-    """Distinct hashes of three neighbouring words."""
-    # Zipped rather than looked up by place: a lookup would split the line again for each word.
-    shifted = [F.slice(words, F.lit(i), F.size(words)) for i in (1, 2, 3)]
-    return F.array_distinct(F.transform(F.arrays_zip(*shifted), lambda run: F.xxhash64(run)))
+def _keys(line: Column, words: Column) -> Column:
+    """What a line shares with similar ones: its longest pairs of near words, and pieces if words are few."""
+    pairs = F.concat(*(F.zip_with(words, F.slice(words, F.lit(i), F.size(words)), _pair) for i in (2, 3)))
+    letters = F.split(line, "")
+    pieces = F.when(line.rlike(UNSPACED), _pieces(letters, UNSPACED_PIECE)).when(F.size(words) < FEW_WORDS, _pieces(letters, PIECE))
+    least = [F.slice(F.array_sort(F.array_distinct(F.array_compact(found))), 1, KEYS) for found in (pairs, pieces)]
+    return F.concat(least[0], F.coalesce(least[1], F.array().cast("array<long>")))
 
 
 def _alike(similarity: float) -> Column:
     """If two lines are close enough by edits.
 
-    A long line's distance would take a time that grows with its square. One edited
-    word changes at most three runs of three words, so there the share of changed
-    runs stands in for edits.
+    The distance takes a time that grows with the square of the length. Long lines are
+    therefore compared word by word, each word standing as one of 255 letters.
     """
-    longest = F.greatest(F.length("line_a"), F.length("line_b"))
-    edits = F.levenshtein("line_a", "line_b", int((1 - similarity) * LONG_LINE))  # -1 for more than that
-    runs = [_runs(F.split(c, " ")) for c in ("line_a", "line_b")]
-    changed = 1 - F.size(F.array_intersect(*runs)) / F.greatest(*(F.size(r) for r in runs))
-    return F.when(longest <= LONG_LINE, (edits >= 0) & (edits <= (1 - similarity) * longest)).otherwise(changed / 3 <= 1 - similarity)
+
+    def edited(a: Column, b: Column) -> Column:
+        most = F.floor((1 - similarity) * F.greatest(F.length(a), F.length(b)) + 1e-9).cast("int")
+        return F.call_function("levenshtein", a, b, most) >= 0  # -1 for more than that
+
+    as_letters = [
+        F.array_join(F.transform(F.split(c, " "), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
+        for c in ("line_a", "line_b")
+    ]
+    by_letter = (F.greatest(F.length("line_a"), F.length("line_b")) <= LONG_LINE) | F.col("line_a").rlike(UNSPACED)
+    return F.when(by_letter, edited(F.col("line_a"), F.col("line_b"))).otherwise(edited(*as_letters))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars: int = 20) -> DataFrame:
@@ -77,7 +76,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars:
     Lines are compared in lower case with all but letters taken as one space. Those
     of fewer than ``least_chars`` characters are left alone, and so are empty ones.
     Two lines are similar if at most a share of 1 - ``similarity`` of the characters is
-    edited; pairs whose SimHashes differ in more than three bits can be missed. The occurrence with the
+    edited; a pair with edits in nearly all of its words can be missed. The occurrence with the
     smallest doc_id and line number stays. Returns the columns of ``docs`` with what is
     left of text, and n_lines and n_removed (which replace columns of those names); a
     null text stays null and has no lines. Rows that repeat a doc_id are documents of
@@ -85,36 +84,21 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars:
     """
     texts = docs.select("doc_id", "text", row_key("doc_id", "text").alias("key"))
     split = texts.select("doc_id", "key", F.posexplode(F.split(_normalised(F.col("text")), "\n")).alias("at", "line"))
-    repetitive = REPETITIVE * F.size("distinct") < F.size("all")
-    words = (
+    lines = stored(
         split.select("doc_id", "key", "at", F.trim("line").alias("line"))
         .where(F.length("line") >= least_chars)
-        .select("doc_id", "key", "at", F.xxhash64("line").alias("hash"), F.split("line", " ").alias("all"))
-        .withColumn("distinct", F.array_distinct("all"))
-        .select("doc_id", "key", "at", "hash", F.explode(F.when(repetitive, F.col("all")).otherwise(F.col("distinct"))).alias("word"))
-        .withColumn("word", F.xxhash64("word"))
+        .withColumn("words", F.split("line", " "))
+        .select("doc_id", "key", "at", F.xxhash64("line").alias("hash"), _keys(F.col("line"), F.col("words")).alias("keys")),
+        "lines",
     )
-    counted = words.groupBy("doc_id", "key", "at", "hash").agg(F.count("*").alias("words"), *map(_counter, range(FIELD)))
-    lines = stored(counted.select("doc_id", "key", "at", "hash", _simhash().alias("simhash")), "lines")
     place = F.struct("doc_id", "key", "at")
     equal = stored(
-        lines.groupBy("hash", "simhash").agg(F.min(place).alias("place"), F.count("*").alias("n")), "distinct-lines"
+        lines.groupBy("hash").agg(F.min(place).alias("place"), F.count("*").alias("n"), F.any_value("keys").alias("keys")),
+        "distinct-lines",
     )
-
-    keys = []
-    for i, pair in enumerate(combinations(BLOCKS, 2)):
-        (a, wide), (b, narrow) = pair
-        parts = [F.shiftright("simhash", at).bitwiseAND(F.lit((1 << width) - 1)) for at, width in ((a, wide), (b, narrow))]
-        keys.append(F.shiftleft(parts[0], 13).bitwiseOR(parts[1]).bitwiseOR(F.lit(i << 26)))
-    # Lines of one SimHash are compared with one of them, which alone looks for others.
-    speakers = equal.groupBy("simhash").agg(F.min("hash").alias("hash"))
-    alike = equal.select("hash", "simhash").join(speakers.withColumnRenamed("hash", "other"), "simhash")
-    blocks = speakers.select("hash", "simhash", F.explode(F.array(*keys)).alias("block"))
-    shared = blocks.groupBy("block").agg(F.min(F.struct("hash", "simhash")).alias("hub"), F.count("*").alias("members"))
-    posted = stored(blocks.join(shared.where("members > 1"), "block").drop("members"), "shared-blocks")
-
-    def near(other: str) -> Column:
-        return F.bit_count(F.col("simhash").bitwiseXOR(F.col(other))) <= DIFFERING_BITS
+    posts = equal.select("hash", F.explode("keys").alias("post"))
+    shared = posts.groupBy("post").agg(F.min("hash").alias("hub"), F.max("hash").alias("last")).where("hub <> last")
+    posted = stored(posts.join(shared.drop("last"), "post"), "shared-posts")
 
     def similar(met: DataFrame) -> DataFrame:
         """Those of these pairs whose lines, fetched from their first occurrences, are alike."""
@@ -132,23 +116,23 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars:
             pairs = pairs.join(found.select(F.col("hash").alias(end), F.col("line").alias(f"line_{end}")), end)
         return stored(pairs.where(_alike(similarity)).select("a", "b"), "similar-lines")
 
-    # All lines of a block are first compared with one of them. Only those still in different groups are then compared.
-    with_hub = posted.where((F.col("hash") != F.col("hub.hash")) & near("hub.simhash")).select("hash", "hub.hash")
-    first = similar(with_hub.union(alike.where("hash <> other").select("hash", "other")))
+    # All lines of a posting are first compared with one of them. Only those still in different groups are then compared.
+    first = similar(posted.where("hash <> hub").select("hash", "hub"))
     members = posted.join(connected_components(first), F.col("hash") == F.col("node"), "left").select(
-        "block", "hash", "simhash", F.coalesce("component", "hash").alias("group")
+        "post", "hash", "hub", F.coalesce("component", "hash").alias("group")
     )
-    apart = members.groupBy("block").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
-    members = stored(members.join(apart.select("block"), "block"), "blocks-apart")
-    other = members.toDF("block", "other", "other_simhash", "other_group")
-    met = members.join(other, "block").where((F.col("hash") < F.col("other")) & (F.col("group") != F.col("other_group")) & near("other_simhash"))
+    members = members.where("hash <> hub")
+    apart = members.groupBy("post").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
+    members = stored(members.join(apart.select("post"), "post").select("post", "hash", "group"), "posts-apart")
+    other = members.toDF("post", "other", "other_group")
+    met = members.join(other, "post").where((F.col("hash") < F.col("other")) & (F.col("group") != F.col("other_group")))
     groups = connected_components(first.union(similar(met.select("hash", "other"))))
 
     grouped = equal.join(groups, F.col("hash") == F.col("node"), "left").withColumn("group", F.coalesce("component", "hash"))
     first = grouped.groupBy("group").agg(F.min("place").alias("kept"), F.sum("n").alias("n")).where("n > 1")
-    repeated = grouped.select("hash", "simhash", "group").join(first, "group")
+    repeated = grouped.select("hash", "group").join(first, "group")
     gone = (
-        lines.join(repeated, ["hash", "simhash"])
+        lines.drop("keys").join(repeated, "hash")
         .where(~place.eqNullSafe(F.col("kept")))
         .groupBy("key").agg(F.collect_set("at").alias("gone"))
     )

@@ -198,6 +198,22 @@ def test_lines_keep_one_of_each_group(spark):
     assert (got[5], got[6], got[7]) == ((None, 0, 0), ("", 1, 0), ("\n\n", 3, 0))
 
 
+def test_lines_with_changed_words_are_found(spark):
+    # Random words made up for the test; up to a fifth of a line's letters is replaced.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    rows = []
+    for size, changed in ((5, 1), (12, 1), (12, 2), (20, 2), (20, 4), (60, 10)):
+        for _ in range(25):
+            line = [word() for _ in range(size)]
+            copy = list(line)
+            for i in rng.sample(range(size), changed):
+                copy[i] = word()
+            rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(copy))]
+    out = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in out if r.n_removed} == set(range(1, len(rows), 2))
+
+
 def test_licences_by_phrase_and_notice(spark):
     notice = "Permission is hereby granted, free of charge, to any person who is obtaining a copy of this software and the associated documentation files"
     rows = [(1, "Released under the MIT License. Also CC-BY-NC 4.0; under the mit license"), (2, notice), (3, None), (4, "mit license"), (5, "")]
