@@ -214,6 +214,18 @@ def test_lines_with_changed_words_are_found(spark):
     assert {r.doc_id for r in out if r.n_removed} == set(range(1, len(rows), 2))
 
 
+def test_lines_ruled_by_one_word_are_compared_with_each_other(spark):
+    # Made up for the test: one word fills over half of every line, and only pairs of lines share the rest.
+    rng = random.Random(4)
+    rows = []
+    for _ in range(10):
+        rest = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(3)] * 12
+        for last in ("first", "second"):
+            rows.append((len(rows), "data " * 60 + " ".join([*rest, last])))
+    out = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in out if r.n_removed} == set(range(1, 20, 2))
+
+
 def test_licences_by_phrase_and_notice(spark):
     notice = "Permission is hereby granted, free of charge, to any person who is obtaining a copy of this software and the associated documentation files"
     rows = [(1, "Released under the MIT License. Also CC-BY-NC 4.0; under the mit license"), (2, notice), (3, None), (4, "mit license"), (5, "")]
