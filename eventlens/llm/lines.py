@@ -70,11 +70,12 @@ def _alike(similarity: float) -> Column:
     return F.when(by_letter, edited(F.col("line_a"), F.col("line_b"))).otherwise(edited(*as_letters))
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_bytes: int = 20) -> DataFrame:
     """Keep one occurrence of every group of equal or similar lines in the corpus.
 
     Lines are compared in lower case with all but letters taken as one space. Those
-    of fewer than ``least_chars`` characters are left alone, and so are empty ones.
+    of fewer than ``least_bytes`` bytes as written are left alone (seven Chinese characters have more).
+    If fewer bytes are left without digits and signs, only exact copies count as equal.
     Two lines are similar if at most a share of 1 - ``similarity`` of the characters is
     edited; a pair with edits in nearly all of its words can be missed. The occurrence with the
     smallest doc_id and line number stays. Returns the columns of ``docs`` with what is
@@ -83,12 +84,18 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_chars:
     their own unless they repeat the text too: those count as one.
     """
     texts = docs.select("doc_id", "text", row_key("doc_id", "text").alias("key"))
-    split = texts.select("doc_id", "key", F.posexplode(F.split(_normalised(F.col("text")), "\n")).alias("at", "line"))
+    both = F.arrays_zip(F.split(_normalised(F.col("text")), "\n").alias("line"), F.split("text", "\n").alias("written"))
+    split = texts.select("doc_id", "key", F.posexplode(both).alias("at", "x"))
+    lettered = F.octet_length("line") >= least_bytes
     lines = stored(
-        split.select("doc_id", "key", "at", F.trim("line").alias("line"))
-        .where(F.length("line") >= least_chars)
+        split.select("doc_id", "key", "at", F.trim("x.line").alias("line"), F.btrim("x.written", F.lit(" \t\r")).alias("written"))
+        .where(F.octet_length("written") >= least_bytes)
         .withColumn("words", F.split("line", " "))
-        .select("doc_id", "key", "at", F.xxhash64("line").alias("hash"), _keys(F.col("line"), F.col("words")).alias("keys")),
+        .select(
+            "doc_id", "key", "at",
+            F.xxhash64(F.when(lettered, F.col("line")).otherwise(F.col("written"))).alias("hash"),
+            F.when(lettered, _keys(F.col("line"), F.col("words"))).alias("keys"),
+        ),
         "lines",
     )
     place = F.struct("doc_id", "key", "at")

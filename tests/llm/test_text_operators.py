@@ -226,6 +226,14 @@ def test_lines_ruled_by_one_word_are_compared_with_each_other(spark):
     assert {r.doc_id for r in out if r.n_removed} == set(range(1, 20, 2))
 
 
+def test_copies_of_lines_with_few_letters_are_found(spark):
+    # Phone numbers and figures made up for the test.
+    texts = ["Tel. +1 (555) 123-4567 | Fax +1 (555) 123-4568", "10.5 | 11.25 | 12.75 | 13.5", "版权所有未经许可不得转载"]
+    rows = [(i, text) for i, text in enumerate([*texts, *texts, texts[0].replace("4567", "4569"), "1 | 2 | 3", "1 | 2 | 3"])]
+    out = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in out if r.n_removed} == {3, 4, 5}
+
+
 def test_licences_by_phrase_and_notice(spark):
     notice = "Permission is hereby granted, free of charge, to any person who is obtaining a copy of this software and the associated documentation files"
     rows = [(1, "Released under the MIT License. Also CC-BY-NC 4.0; under the mit license"), (2, notice), (3, None), (4, "mit license"), (5, "")]
