@@ -11,7 +11,7 @@ expression or join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
@@ -31,9 +31,9 @@ def _normalised(text: Column) -> Column:
 
 
 def _pair(a: Column, b: Column) -> Column:
-    """A number for two words that is smaller the longer they are."""
+    """A number for two words that is larger the longer they are."""
     size = F.least(F.octet_length(a) + F.octet_length(b), F.lit(63)).cast("long")
-    return F.when(b.isNotNull(), F.shiftleft(63 - size, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7)))
+    return F.when(b.isNotNull(), F.shiftleft(size, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7)))
 
 
 def _pieces(letters: Column, n: int) -> Column:
@@ -47,27 +47,28 @@ def _keys(line: Column, words: Column) -> Column:
     pairs = F.concat(*(F.zip_with(words, F.slice(words, F.lit(i), F.size(words)), _pair) for i in (2, 3)))
     letters = F.split(line, "")
     pieces = F.when(line.rlike(UNSPACED), _pieces(letters, UNSPACED_PIECE)).when(F.size(words) < FEW_WORDS, _pieces(letters, PIECE))
-    least = [F.slice(F.array_sort(F.array_distinct(F.array_compact(found))), 1, KEYS) for found in (pairs, pieces)]
-    return F.concat(least[0], F.coalesce(least[1], F.array().cast("array<long>")))
+    most = [F.array_compact(F.slice(F.sort_array(F.array_distinct(found), asc=False), 1, KEYS)) for found in (pairs, pieces)]
+    return F.concat(most[0], F.coalesce(most[1], F.array().cast("array<long>")))
+
+
+def _as_letters(line: Column) -> Column:
+    """A line with one of 255 letters for each word."""
+    return F.array_join(F.transform(F.split(line, " "), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
 
 
 def _alike(similarity: float) -> Column:
     """If two lines are close enough by edits.
 
-    The distance takes a time that grows with the square of the length. Long lines are
-    therefore compared word by word, each word standing as one of 255 letters.
+    The distance takes a time that grows with the square of the length, so pairs with a
+    long line have no text here and are compared word by word.
     """
 
-    def edited(a: Column, b: Column) -> Column:
+    def edited(a: str, b: str) -> Column:
         most = F.floor((1 - similarity) * F.greatest(F.length(a), F.length(b)) + 1e-9).cast("int")
-        return F.call_function("levenshtein", a, b, most) >= 0  # -1 for more than that
+        return F.call_function("levenshtein", F.col(a), F.col(b), most) >= 0  # -1 for more than that
 
-    as_letters = [
-        F.array_join(F.transform(F.split(c, " "), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
-        for c in ("line_a", "line_b")
-    ]
-    by_letter = (F.greatest(F.length("line_a"), F.length("line_b")) <= LONG_LINE) | F.col("line_a").rlike(UNSPACED)
-    return F.when(by_letter, edited(F.col("line_a"), F.col("line_b"))).otherwise(edited(*as_letters))
+    short = F.col("line_a").isNotNull() & F.col("line_b").isNotNull()
+    return F.when(short, edited("line_a", "line_b")).otherwise(edited("words_a", "words_b"))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_bytes: int = 20) -> DataFrame:
@@ -100,12 +101,13 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_bytes:
     )
     place = F.struct("doc_id", "key", "at")
     equal = stored(
-        lines.groupBy("hash").agg(F.min(place).alias("place"), F.count("*").alias("n"), F.any_value("keys").alias("keys")),
-        "distinct-lines",
+        lines.groupBy("hash").agg(F.min(place).alias("place"), F.count("*").alias("n")), "distinct-lines"
     )
-    posts = equal.select("hash", F.explode("keys").alias("post"))
-    shared = posts.groupBy("post").agg(F.min("hash").alias("hub"), F.max("hash").alias("last")).where("hub <> last")
-    posted = stored(posts.join(shared.drop("last"), "post"), "shared-posts")
+    firsts = lines.join(equal.select("hash", "place"), "hash").where(place.eqNullSafe(F.col("place")))
+    posts = firsts.select("hash", F.explode("keys").alias("post"))
+    post = Window.partitionBy("post")
+    members = posts.withColumns({"hub": F.min("hash").over(post), "last": F.max("hash").over(post)})
+    posted = stored(members.where("hub <> last").drop("last"), "shared-posts")
 
     def similar(met: DataFrame) -> DataFrame:
         """Those of these pairs whose lines, fetched from their first occurrences, are alike."""
@@ -118,9 +120,15 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_bytes:
             .select(F.explode(F.transform("wanted", lambda x: F.struct(x.hash.alias("hash"), F.get("every", x.at).alias("line")))).alias("x"))
             .select("x.hash", F.trim(_normalised(F.col("x.line"))).alias("line"))
             .dropDuplicates(["hash"])
+            .select(
+                "hash",
+                F.when((F.length("line") <= LONG_LINE) | F.col("line").rlike(UNSPACED), F.col("line")).alias("line"),
+                _as_letters(F.col("line")).alias("words"),
+            )
         )
+        found = stored(found, "met-texts")
         for end in ("a", "b"):
-            pairs = pairs.join(found.select(F.col("hash").alias(end), F.col("line").alias(f"line_{end}")), end)
+            pairs = pairs.join(found.toDF(end, f"line_{end}", f"words_{end}"), end)
         return stored(pairs.where(_alike(similarity)).select("a", "b"), "similar-lines")
 
     # All lines of a posting are first compared with one of them. Only those still in different groups are then compared.
