@@ -4,7 +4,8 @@ All runs of three words are joined by hash to their places in licence templates.
 match votes for a diagonal: the place where the template would begin in the text. A
 template without gaps gathers its votes on one diagonal. Words that were added or left out
 move the rest to a neighbouring one, so neighbours are merged before the votes are
-judged. Everything here is a Spark expression or join.
+judged. A span counts each place of the template once, and must hold the words that tell
+the licence from others with nearly the same notice. Everything here is a Spark expression or join.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ NOTICES = {
     "you may not use this file except in compliance with the license you may obtain a copy of the license at http www"
     " apache org licenses license 2 0": "apache-2",
     "licensed under the creative commons attribution noncommercial": "cc-by-nc",
+    "licensed under the creative commons attribution non commercial": "cc-by-nc",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the"
     " following conditions are met": "bsd",
     "you can redistribute it and or modify it under the terms of the gnu general public license as published by the"
@@ -35,6 +37,9 @@ NOTICES = {
     "licensed under the gnu general public license version": "gpl",
 }
 
+#: What a notice must say to count for its licence: others differ from it in these words only.
+TELLING = {"apache-2": "apache", "cc-by-nc": "commercial", "gpl": "gnu general public"}
+
 RUN = 3  # words
 SHIFT = 8  # words that a text may add or leave out between two matches of a notice
 
@@ -57,7 +62,13 @@ def _runs(words: Column) -> Column:
 def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     rows = [(t, label, exact) for exact, texts in ((True, phrases), (False, notices)) for t, label in texts.items()]
     words = spark.createDataFrame(rows, "template string, label string, exact boolean").withColumn("words", _words(F.col("template")))
-    return words.select("template", "label", "exact", (F.size("words") - (RUN - 1)).alias("runs"), F.inline(_runs(F.col("words"))))
+    telling = F.coalesce(*(F.when(~F.col("exact") & (F.col("label") == label), F.lit(said)) for label, said in TELLING.items()))
+    words = words.withColumn("telling", telling)
+    runs = words.select("*", (F.size("words") - (RUN - 1)).alias("runs"), F.inline(_runs(F.col("words"))))
+    # A template that doesn't have the telling words itself asks for none.
+    asked = F.coalesce(F.array_join("words", " ").contains(F.col("telling")), F.lit(False))
+    tells = ~asked | F.array_join(F.slice("words", F.col("at") + 1, RUN), " ").contains(F.col("telling"))
+    return runs.select("template", "label", "exact", "runs", "at", "hash", tells.alias("tells"))
 
 
 def find_licenses(
@@ -67,7 +78,7 @@ def find_licenses(
 
     ``phrases`` and ``notices`` map texts of three words or more to labels. A phrase
     counts at each place where its words stand one after the other; a notice counts
-    if ``coverage`` of its word runs are found in order. Returns doc_id, n_words, n_base (places
+    if ``coverage`` of its word runs are found in order, with those that ``TELLING`` has for its label. Returns doc_id, n_words, n_base (places
     of phrases), first_word and last_word (smallest and largest start of one, from 0),
     base_labels and labels (sorted arrays, the latter with the notices' labels) and score, the best
     coverage. Null and empty texts have no words. Rows that repeat a doc_id are
@@ -79,14 +90,19 @@ def find_licenses(
         texts.select("key", F.inline(_runs(F.col("words"))))
         .join(F.broadcast(templates.withColumnRenamed("at", "template_at")), "hash")  # a few hundred rows
         .groupBy("key", "template", "label", "exact", "runs", (F.col("at") - F.col("template_at")).alias("diagonal"))
-        .agg(F.countDistinct("template_at").alias("votes"))
+        .agg(F.collect_set("template_at").alias("places"), F.bool_or("tells").alias("tells"))
     )
     order = Window.partitionBy("key", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -SHIFT - 1).over(order) > SHIFT)
     spans = (
         votes.withColumn("span", F.sum(apart.cast("int")).over(order))
         .groupBy("key", "template", "label", "exact", "runs", "span")
-        .agg(F.min("diagonal").alias("start"), F.least(F.lit(1.0), F.sum("votes") / F.col("runs")).alias("covered"))
+        .agg(
+            F.min("diagonal").alias("start"),
+            (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("runs")).alias("covered"),
+            F.bool_or("tells").alias("tells"),
+        )
+        .where("tells")
         .where(F.when(F.col("exact"), F.col("covered") == 1).otherwise(F.col("covered") >= coverage))
     )
     exact = F.col("exact")
