@@ -1,8 +1,9 @@
 """Rebuilding conversations from messages that quote each other.
 
 Messages quote earlier ones with lines that begin with ``>``, once for each level. Quoted
-passages are split off by level and hashed after normalising; joined to the hashes of
-what messages say themselves, they name the message that is answered.
+passages are split off by level and hashed after normalising, as a whole and by paragraph and line, as
+most answers quote only a part. Joined to the same hashes of what messages say themselves, they name
+the message that is answered.
 """
 
 from __future__ import annotations
@@ -52,6 +53,12 @@ def passages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _parts(text: Column) -> Column:
+    """A passage with its paragraphs and lines, normalised."""
+    parts = F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n"))
+    return F.array_distinct(F.transform(parts, _normalised))
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Put messages in reply order and take their quotations out.
 
@@ -59,14 +66,16 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     every answer behind what it answers.
 
     ``messages`` has conv_id, turn, role and text. A message answers the latest earlier one of
-    its conversation one of whose own passages it quotes at the first level. Returns
+    its conversation from whose own words it quotes a passage, paragraph or line at the first level; of a quotation, the
+    longest part that is found decides. Returns
     conv_id, turn, role, text without quoted lines, reply_to (a turn, or null if nothing
     is quoted or the original isn't there), quotes (quoted passages of any level) and
     linked (those found in an earlier message). Null texts stay null; rows without
     conv_id or turn are returned without links. Rows that repeat a turn answer alike.
     """
     messages = messages.select("conv_id", "turn", "role", "text")
-    said = passages(messages.select("conv_id", "turn", "text").distinct()).withColumn("plain", _normalised(F.col("text")))
+    said = passages(messages.select("conv_id", "turn", "text").distinct())
+    said = said.select("conv_id", "turn", "passage", "level", F.explode(_parts(F.col("text"))).alias("plain"))
     said = said.where("plain <> '' and conv_id is not null and turn is not null").withColumn("hash", F.xxhash64("plain"))
     # An as-of join on the hash: a passage repeated a thousand times is no thousand pairs.
     earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
@@ -74,6 +83,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     links = (
         said.withColumn("original", F.last(own, ignorenulls=True).over(earlier))
         .where("level > 0")
+        .groupBy("conv_id", "turn", "passage", "level")
+        .agg(F.max(F.when(F.col("original").isNotNull(), F.struct(F.length("plain"), "original")))["original"].alias("original"))
         .groupBy("conv_id", "turn")
         .agg(
             F.max(F.when(F.col("level") == 1, F.col("original"))).alias("reply_to"),

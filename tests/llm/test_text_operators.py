@@ -243,6 +243,33 @@ def test_licences_by_phrase_and_notice(spark):
     assert all((got[i].n_base, got[i].first_word, got[i].labels, got[i].score) == (0, None, [], 0) for i in (3, 4, 5))
 
 
+def test_notices_of_similar_licences_are_told_apart(spark):
+    texts = [
+        "Licensed under the Creative Commons Attribution-ShareAlike 4.0 License",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+        "licensed under the GNU Lesser General Public License version 3",
+        "licensed under the Creative Commons Attribution-NonCommercial 4.0 License",
+        "licensed under the Creative Commons Attribution-Non-Commercial 2.0 License",
+        "You may not use this file except in compliance with the License. You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0",
+        "licensed under the GNU General Public License version 3",
+    ]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(found)] == [[], [], [], ["cc-by-nc"], ["cc-by-nc"], ["apache-2"], ["gpl"]]
+
+
+def test_quotes_of_a_part_name_the_answered_message(spark):
+    # Turns made up for the test.
+    turns = [
+        (1, 0, "user", "Hello,\n\nhow do I bake\nbread?\n\nAnd how long does it keep?"),
+        (1, 1, "assistant", "Hello,\nit depends."),
+        (1, 2, "assistant", "> how do I bake bread?\nMix flour and water."),
+        (1, 3, "assistant", "> Hello,\n>\n> And how long does it keep?\nThree days."),
+        (1, 4, "user", "> it depends.\nOn what?"),
+    ]
+    out = quotes.link_quotes(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    assert [(r.reply_to, r.quotes, r.linked) for r in out.collect()] == [(None, 0, 0)] * 2 + [(0, 1, 1), (0, 1, 1), (1, 1, 1)]
+
+
 def test_quotes_name_the_answered_message(spark):
     # Turns made up for the test.
     turns = [
