@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontamination, language, licenses, lines, near_duplicates, packing, quality, substrings, vectors
+from eventlens.llm import (
+    decontamination, infilling, language, licenses, lines, near_duplicates, packing, quality, substrings, tokens, vectors,
+)
 from eventlens.sources.tables import read_table
 
 CONTAMINATED = "n_hit > 0 and 20 * n_hit >= n_words"
+CONTEXT_TOKENS = 512  # that a small model reads at once
 GOOD = 0.7  # quality score from which a text is taken as good
 
 
@@ -89,3 +92,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, at a similarity of 0.85."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a small context."""
+    counts = tokens.count_tokens(read_table(spark, data_dir, "documents"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def infilling_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill-in-the-middle form of every document, with digests of the sample and of the text restored from it."""
+    samples = infilling.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = infilling.original_text(F.col("form"), F.col("text"))
+    return samples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
