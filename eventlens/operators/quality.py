@@ -11,9 +11,15 @@ from eventlens.functions.keys import surrogate_key
 from eventlens.functions.time import utc_date
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is NULL ('' is not NULL)."""
-    return df.where(F.col(column).isNull())
+def required(df: DataFrame, *columns: str) -> DataFrame:
+    """``df``, which fails when it is read if one of these columns is NULL.
+
+    The check is part of each column: as a filter, it would compute the columns twice.
+    """
+    types = dict(df.dtypes)
+    return df.withColumns({
+        c: F.coalesce(F.col(c), F.raise_error(F.lit(f"{c} must not be NULL")).cast(types[c])) for c in columns
+    })
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -145,5 +151,5 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
 
 
 def not_null_failures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with a NULL count per column, named after the column."""
+    """One row with a NULL count per column, named after the column ('' is not NULL). One scan."""
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

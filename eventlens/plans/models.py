@@ -1,7 +1,8 @@
 """Model builds: keyed events, event-type and user dimensions, monthly fact table.
 
-Each job writes its tables below a fresh run folder in the session's shared
-checkpoint folder and returns the written table read back.
+Each job replaces the tables of its earlier runs, which keep their names and their root
+folder: ``tables_root``, or one below the session's shared folder. It returns the stored
+table read back.
 """
 
 from __future__ import annotations
@@ -11,45 +12,32 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import modeling, parsing
 from eventlens.operators.quality import unique_failures
-from eventlens.plans.quality import model_checks
-from eventlens.session import new_run_dir, use_utc
-from eventlens.sources.models import publish_view, write_table
+from eventlens.plans.quality import stored_model_checks
+from eventlens.session import use_utc
+from eventlens.sources.models import publish_view
+from eventlens.sources.named import Rebuild, rebuild_of
 from eventlens.sources.tables import event_lines, tracked_events
 
 
-def build_models(stg: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+def build_models(stg: DataFrame, tables: Rebuild) -> dict[str, DataFrame]:
     """Key staged events and write int_events, dim_events, dim_users and fct_events.
 
     The keyed events are written once and the three marts are derived from the
     stored table. The fact table is partitioned by UTC month. The eight declared
-    checks are written to ``checks``, computed from the stored keyed events. The staged events are published as the
-    view ``stg_events`` (computed when read, not stored) and every written table
-    as a view of its own name, so SQL can reach them. Returns every table read
-    back.
+    checks read the stored tables and are written to ``checks``. The staged events are published as the
+    view ``stg_events`` (computed when read, not stored). Returns every table read back;
+    their names switch to them once ``tables`` is released.
     """
     publish_view(stg, "stg_events")
-    int_events = write_table(modeling.key_events(stg), f"{out_dir}/int_events")
-    dim_ev = write_table(modeling.dim_events(int_events), f"{out_dir}/dim_events")
-    dim_us = write_table(modeling.dim_users(int_events), f"{out_dir}/dim_users")
-    fct = write_table(
-        modeling.with_month(modeling.fct_events(int_events)), f"{out_dir}/fct_events", ["month"]
-    )
-    # The checks read the stored keyed events (event_description is event
-    # unchanged), so the raw lines are parsed once, not once more for the checks.
-    staged_again = int_events.select(
-        F.col("event_description").alias("event"), "occurred_at", "user_id", "user_email"
-    )
-    checks = write_table(model_checks(staged_again), f"{out_dir}/checks")
-    tables = {
+    int_events = tables.write(modeling.key_events(stg), "int_events")
+    built = {
         "int_events": int_events,
-        "dim_events": dim_ev,
-        "dim_users": dim_us,
-        "fct_events": fct,
-        "checks": checks,
+        "dim_events": tables.write(modeling.dim_events(int_events), "dim_events"),
+        "dim_users": tables.write(modeling.dim_users(int_events), "dim_users"),
+        "fct_events": tables.write(modeling.with_month(modeling.fct_events(int_events)), "fct_events", ["month"]),
     }
-    for name, table in tables.items():
-        publish_view(table, name)
-    return tables
+    checks = stored_model_checks(int_events, built["dim_events"], built["dim_users"])
+    return built | {"checks": tables.write(checks, "checks")}
 
 
 def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,51 +46,54 @@ def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.stage_events(parsing.parse_events(lines))
 
 
-def key_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_events(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Write the keyed intermediate events built from the tracked events."""
     use_utc(spark)
-    out = new_run_dir(spark, "key_events")
-    return write_table(modeling.key_events(tracked_events(spark, data_dir)), f"{out}/int_events")
+    tables = rebuild_of(spark, "key_events", tables_root)
+    keyed = tables.write(modeling.key_events(tracked_events(spark, data_dir)), "int_events")
+    tables.release()
+    return keyed
 
 
-def build_dim_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_events(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Write the event-type dimension and its uniqueness check on event_id."""
     use_utc(spark)
-    out = new_run_dir(spark, "dim_events")
+    tables = rebuild_of(spark, "dim_events", tables_root)
     keyed = modeling.key_events(tracked_events(spark, data_dir))
-    dim = write_table(modeling.dim_events(keyed), f"{out}/dim_events")
-    write_table(modeling_check(dim, "dim_events", "event_id"), f"{out}/checks")
+    dim = tables.write(modeling.dim_events(keyed), "dim_events")
+    tables.write(modeling_check(dim, "dim_events", "event_id"), "dim_events_checks")
+    tables.release()
     return dim
 
 
-def build_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dim_users(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Write the user dimension and its uniqueness check on user_id (expected to fail)."""
     use_utc(spark)
-    out = new_run_dir(spark, "dim_users")
+    tables = rebuild_of(spark, "dim_users", tables_root)
     keyed = modeling.key_events(tracked_events(spark, data_dir))
-    dim = write_table(modeling.dim_users(keyed), f"{out}/dim_users")
-    write_table(modeling_check(dim, "dim_users", "user_id"), f"{out}/checks")
+    dim = tables.write(modeling.dim_users(keyed), "dim_users")
+    tables.write(modeling_check(dim, "dim_users", "user_id"), "dim_users_checks")
+    tables.release()
     return dim
 
 
-def build_fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_fct_events(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Write the fact table partitioned by calendar month; returns its five columns."""
     use_utc(spark)
-    out = new_run_dir(spark, "fct_events")
+    tables = rebuild_of(spark, "fct_events", tables_root)
     keyed = modeling.key_events(tracked_events(spark, data_dir))
-    fct = write_table(
-        modeling.with_month(modeling.fct_events(keyed)), f"{out}/fct_events", ["month"]
-    )
+    fct = tables.write(modeling.with_month(modeling.fct_events(keyed)), "fct_events", ["month"])
+    tables.release()
     return fct.select(*modeling.FCT_COLUMNS)
 
 
-def build_event_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_event_models(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """The whole modelling job from raw lines: stage, key, write every model, run the checks."""
     use_utc(spark)
-    out = new_run_dir(spark, "event_models")
-    stg = staged_lines(spark, data_dir).drop("file_name", "line_no")
-    tables = build_models(stg, out)
-    return tables["fct_events"].select(*modeling.FCT_COLUMNS)
+    tables = rebuild_of(spark, "event_models", tables_root)
+    built = build_models(staged_lines(spark, data_dir).drop("file_name", "line_no"), tables)
+    tables.release()
+    return built["fct_events"].select(*modeling.FCT_COLUMNS)
 
 
 def modeling_check(df: DataFrame, model: str, column: str) -> DataFrame:

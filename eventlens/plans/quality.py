@@ -83,6 +83,29 @@ def model_checks(stg: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, not_null_rows + unique_rows)
 
 
+def stored_model_checks(int_events: DataFrame, dim_events: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """The eight declared checks, on the models as stored: model, column_name, check_name, failures.
+
+    The staged events aren't stored; their columns are looked at in the keyed events.
+    """
+    staged = {"event": "event_description"}
+    columns = [staged.get(column, column) for _, column, name in DECLARED_CHECKS if name == "not_null"]
+    nulls = quality.not_null_failures(int_events, columns).first()
+    stored = {"int_events": int_events, "dim_events": dim_events, "dim_users": dim_users}
+
+    def failures(model: str, column: str, name: str) -> DataFrame:
+        if name == "unique":
+            found = quality.unique_failures(stored[model], column)
+        else:
+            found = int_events.sparkSession.range(1).select(F.lit(nulls[staged.get(column, column)]).alias("failures"))
+        return found.select(
+            F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(name).alias("check_name"),
+            F.col("failures").cast("long"),
+        )
+
+    return reduce(DataFrame.unionByName, (failures(*check) for check in DECLARED_CHECKS))
+
+
 def run_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight declared checks on models built from the tracked events."""
     use_utc(spark)

@@ -39,6 +39,16 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession, job: str) -> str:
+    """The folder of the tables that every run of ``job`` replaces, the same in all sessions.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names. Without that setting, a
+    session in local mode has a folder of its own.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{folder.rstrip('/')}/eventlens/tables/{job}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/eventlens/{job}-{uuid.uuid4().hex[:12]}"

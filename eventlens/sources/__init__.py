@@ -1,7 +1,8 @@
 """Readers and writers: input tables, JSON-lines files and model tables."""
 
-from eventlens.sources.jsonl import read_jsonl, read_text_files, reshard_jsonl
-from eventlens.sources.models import publish_view, read_model, write_table
+from eventlens.sources.jsonl import file_lines, read_jsonl, reshard_jsonl
+from eventlens.sources.models import publish_view, write_table
+from eventlens.sources.named import read_model, rebuild_of
 from eventlens.sources.tables import (
     event_catalog,
     event_lines,
@@ -12,11 +13,12 @@ from eventlens.sources.tables import (
 __all__ = [
     "event_catalog",
     "event_lines",
+    "file_lines",
     "publish_view",
     "read_jsonl",
     "read_model",
     "read_table",
-    "read_text_files",
+    "rebuild_of",
     "reshard_jsonl",
     "tracked_events",
     "write_table",

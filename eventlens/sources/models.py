@@ -14,8 +14,11 @@ def write_table(
     """Materialise ``df`` at ``path``, replacing what was there; returns the table read back.
 
     Reading the written files back cuts the lineage, so later steps start from
-    stored data rather than recomputing the plan.
+    stored data rather than recomputing the plan. Rows of one partition are brought
+    together first, large ones in several tasks, so that few tasks write to each folder.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -23,11 +26,6 @@ def write_table(
     return df.sparkSession.read.parquet(path)
 
 
-def read_model(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a materialised model."""
-    return spark.read.parquet(path)
-
-
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None if nothing has been written there yet.
 

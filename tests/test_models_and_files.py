@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.keys import surrogate_key
 from eventlens.plans import incremental, models, raw
-from eventlens.sources.jsonl import read_text_files, reshard_jsonl
+from eventlens.sources.jsonl import read_jsonl, reshard_jsonl
 
 
 def test_surrogate_key_values(spark):
@@ -50,13 +50,13 @@ def test_event_models_from_raw_lines(spark, data_dir_of):
 
 
 def test_reshard_caps_lines_and_keeps_the_multiset(spark, tmp_path):
-    # Made-up lines, including empty and repeated ones.
-    lines = ["", "x", "x", '{"a":1}', "  padded  "] * 9 + ["last"]
+    # Made-up lines, including empty and repeated ones and some led by a byte-order mark.
+    lines = ["\ufefffirst", "", "x", "x", '{"a":1}', "  padded  "] * 9 + ["last"]
     df = spark.createDataFrame([(v,) for v in lines], "raw string").repartition(3)
     out = reshard_jsonl(df, str(tmp_path / "out"), max_lines_per_file=7)
-    back = read_text_files(spark, out).collect()
+    back = read_jsonl(spark, out).collect()
     assert Counter(r.raw for r in back) == Counter(lines)
-    per_file = Counter(r.output_file for r in back)
+    per_file = Counter(r.file_name for r in back)
     assert max(per_file.values()) <= 7
     assert len(glob.glob(os.path.join(out, "*.txt"))) >= 7
 
