@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_date, week_start
@@ -19,6 +19,31 @@ def weekly_active_users(ev: DataFrame) -> DataFrame:
     )
 
 
+def weekly_growth(ev: DataFrame) -> DataFrame:
+    """Active users of each week by what they did before, and those lost since the week before.
+
+    week_start, active_users, new_users (never active before), retained_users (active in the week
+    directly before), returning_users (active earlier only), lost_users (active in the week directly
+    before, but not in this one). Weeks without events are left out.
+    """
+    weeks = ev.select("user_id", week_start("occurred_at").alias("week_start")).distinct()
+    gap = F.date_diff("week_start", F.lag("week_start").over(Window.partitionBy("user_id").orderBy("week_start")))
+    state = F.when(gap.isNull(), "new").when(gap == 7, "retained").otherwise("returning")
+    # Each active user also counts in the following week, as one who was there before it.
+    here = F.struct("week_start", "state")
+    week_later = F.struct(F.date_add("week_start", 7).alias("week_start"), F.lit("before").alias("state"))
+    counted = weeks.withColumn("state", state).select(F.explode(F.array(here, week_later)).alias("x")).select("x.*")
+    states = ("new", "retained", "returning", "before")
+    totals = counted.groupBy("week_start").agg(*(F.count_if(F.col("state") == s).alias(s) for s in states))
+    active = F.col("new") + F.col("retained") + F.col("returning")
+    return totals.where(active > 0).select(
+        "week_start",
+        active.alias("active_users"),
+        *(F.col(s).alias(f"{s}_users") for s in states[:3]),
+        (F.col("before") - F.col("retained")).alias("lost_users"),
+    )
+
+
 def daily_event_counts(ev: DataFrame) -> DataFrame:
     """Rows and distinct users per (UTC day, event): day, event, events, users."""
     per_user = ev.groupBy(utc_date("occurred_at").alias("day"), "event", "user_id").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import days, utc_instant
-from eventlens.operators import attribution, conversion, pairs, retention, usage, windows
+from eventlens.operators import attribution, conversion, pairs, paths, retention, usage, windows
 from eventlens.operators import funnel as funnels
 from eventlens.session import use_utc
 from eventlens.sources.tables import tracked_events
@@ -227,3 +227,18 @@ def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def tool_usage_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly uses, users and busiest user's share per tool."""
     return usage.tool_usage_by_week(events(spark, data_dir))
+
+
+def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, returning and lost users of every week."""
+    return usage.weekly_growth(events(spark, data_dir))
+
+
+def sessionized_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of every user, ended by 30 minutes without an event."""
+    return paths.sessions(events(spark, data_dir))
+
+
+def next_event_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users do within 30 minutes after each kind of event, or that they leave."""
+    return paths.event_flows(events(spark, data_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import modeling, parsing
+from eventlens.operators import emails, modeling, parsing
 from eventlens.operators.quality import unique_failures
 from eventlens.plans.quality import stored_model_checks
 from eventlens.session import use_utc
@@ -87,6 +87,18 @@ def build_fct_events(spark: SparkSession, data_dir: str, tables_root: str | None
     return fct.select(*modeling.FCT_COLUMNS)
 
 
+def user_email_history(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
+    """Write the emails of every user with the times they were valid; fails unless each user has one current email."""
+    use_utc(spark)
+    tables = rebuild_of(spark, "user_emails", tables_root)
+    history = tables.write(emails.email_history(tracked_events(spark, data_dir)), "user_emails")
+    wrong = emails.users_without_one_current_email(history).take(1)
+    if wrong:
+        raise ValueError(f"user {wrong[0].user_id!r} has {wrong[0].current} current emails; the earlier table stays")
+    tables.release()
+    return history
+
+
 def build_event_models(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """The whole modelling job from raw lines: stage, key, write every model, run the checks."""
     use_utc(spark)
