@@ -9,8 +9,9 @@ one is needed, the fullest closes first.
 from __future__ import annotations
 
 import base64
+import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -59,13 +60,20 @@ class OpenSequences:
         return sequence, self.length - free
 
 
-def load_encoding(ranks: bytes):
+def special_tokens_of(tokenizer_path: str) -> dict[str, int]:
+    """The added tokens of a .json tokenizer and their ids."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def load_encoding(ranks: bytes, special_tokens: Mapping[str, int]):
     """A tokenizer from a rank file: base64 token bytes and id on every line."""
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines() if line)
+    mergeable = {base64.b64decode(t): int(i) for t, i in pairs}
     return tiktoken.Encoding(
-        "ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={}
+        "ranks", pat_str=PATTERN, mergeable_ranks=mergeable, special_tokens=dict(special_tokens)
     )
 
 
@@ -73,13 +81,13 @@ def _pack(shared, length: int, most_open: int, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = shared.value  # one object per worker process, so the tokenizer is built once
         if "encoding" not in state:
-            state["encoding"] = load_encoding(state["ranks"])
+            state["encoding"] = load_encoding(state["ranks"], state["special_tokens"])
         encode = state["encoding"].encode_to_numpy
         bins = OpenSequences(length, most_open, TaskContext.get().partitionId() << 40)
         for batch in text_slices(batches, "text", SORTED_BYTES):
             pieces = []
             for row, text in enumerate(batch["text"].to_pylist()):
-                ids = np.append(encode(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                 pieces += [(row, i, a, ids[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             places = [(0, 0)] * len(pieces)
@@ -104,20 +112,29 @@ def _pack(shared, length: int, most_open: int, end_id: int):
 
 
 def pack_documents(
-    docs: DataFrame, ranks_path: str | None = None, length: int = 2048, most_open: int = 1024, end_id: int = 0
+    docs: DataFrame,
+    ranks_path: str | None = None,
+    length: int = 2048,
+    most_open: int = 1024,
+    end_id: int = 0,
+    special_tokens: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Tokenise documents and pack them into sequences of at most ``length`` ids.
 
-    A document is its text's ids and ``end_id``; text that looks like a special token
-    is ordinary text. Only documents longer than a sequence are cut, all pieces but
+    A document is its text's ids and ``end_id``. ``special_tokens`` spelled out in a text get
+    their own ids; by default these are the added tokens of byte_bpe_50k.json in the folder that
+    TOKENIZER_DIR names. Only documents longer than a sequence are cut, all pieces but
     the first being full. Returns a row per piece: doc_id, piece, start (ids of the
     document before it), length, ids (little-endian unsigned 32-bit), sequence_id and
     offset (its place in the sequence, without gaps). Null and empty texts are the end
     id alone. ``ranks_path`` is a byte-pair rank file that the driver reads; it
     defaults to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
     """
+    if special_tokens is None:
+        special_tokens = special_tokens_of(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast({"ranks": file.read()})
+        content = {"ranks": file.read(), "special_tokens": special_tokens}
+    shared = docs.sparkSession.sparkContext.broadcast(content)
     return docs.select("doc_id", "text").mapInArrow(
         _pack(shared, length, most_open, end_id),
         "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long",

@@ -121,9 +121,13 @@ def test_benchmark_hits_match_brute_force(spark, docs):
     assert any(r.n_hit > 13 for r in got)
 
 
-def test_packed_pieces_restore_every_document(docs):
+def test_packed_pieces_restore_every_document(spark, docs):
     from tokenizers import Tokenizer
 
+    # Made up: texts that spell out a special token.
+    special = [(-1, "one<|endoftext|>two <|endoftext|>"), (-2, "<|endoftext|>"), (-3, "<|endoftext"), (-4, " <|endoftext|> \n a")]
+    docs = docs.select("doc_id", "text").unionByName(spark.createDataFrame(special, "doc_id long, text string"))
+
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packing.pack_documents(docs.where("doc_id is not null").distinct(), length=256).collect()
     by_doc, by_sequence = {}, {}
