@@ -2,7 +2,7 @@
 
 Seed and extend: winnowed anchors find places that may repeat. Anchors that
 occur once are done with. Around the others the match is extended in both
-directions: first whole stretches between anchors are compared by hash, then,
+directions: first whole stretches between repeated anchors are compared by hash, then,
 where a stretch is not repeated as a whole, every single window. What is left is
 the union of all repeated windows, that is all maximal repeats of at least
 ``window`` words. Only hashes with their places are shuffled, never pairs of
@@ -29,10 +29,11 @@ def _anchors(batch: pa.RecordBatch, window: int) -> tuple[Words, Anchors]:
     return words, winnow(words, min(RUN, window), window - min(RUN, window) + 1)
 
 
-def _stretches(words: Words, anchors: Anchors, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _stretches(words: Words, anchors: Anchors, repeats: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From each anchor to the end of a later one, long enough to hold all windows up to the next anchor.
 
-    Where they end depends on the words alone, so copies have equal stretches.
+    Where they end depends on the words alone, so copies have equal stretches. Those with an
+    anchor that does not repeat can't repeat either and are left out.
     Returns the anchors they start at, their lengths and their hashes.
     """
     k = min(RUN, window)
@@ -43,6 +44,9 @@ def _stretches(words: Words, anchors: Anchors, window: int) -> tuple[np.ndarray,
     ok[ok] &= anchors.at[last[ok]] + k <= text_end[anchors.at[ok]]
     first = np.flatnonzero(ok)
     last = last[ok]
+    single = np.concatenate([[0], np.cumsum(~repeats)])
+    whole = single[last + 1] == single[first]
+    first, last = first[whole], last[whole]
     length = anchors.at[last] + k - anchors.at[first]
     hashes = range_hashes(words.hashes, anchors.at[first], anchors.at[first] + length)
     return first, length, mix(hashes + length.astype(np.uint64))
@@ -70,8 +74,6 @@ def _seeds(window: int):
             keys = batch["key"].to_numpy(zero_copy_only=False)
             words, anchors = _anchors(batch, window)
             yield _rows(words, keys, anchors.at, anchors.hashes, np.zeros(len(anchors.at)))
-            first, length, hashes = _stretches(words, anchors, window)
-            yield _rows(words, keys, anchors.at[first], hashes, length)
 
     return run
 
@@ -85,6 +87,18 @@ def _marks(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray,
     return at, *(values.field(x).to_numpy(zero_copy_only=False) for x in ("length", "first"))
 
 
+def _stretches_to_test(window: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            words, anchors = _anchors(batch, window)
+            seeds = np.zeros(len(words.hashes), bool)
+            seeds[_marks(batch, words)[0]] = True
+            first, length, hashes = _stretches(words, anchors, seeds[anchors.at], window)
+            yield _rows(words, batch["key"].to_numpy(zero_copy_only=False), anchors.at[first], hashes, length)
+
+    return run
+
+
 def _covered(n: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """True for each of ``n`` places in some [start, end)."""
     change = np.bincount(start, minlength=n + 1)[: n + 1] - np.bincount(end, minlength=n + 1)[: n + 1]
@@ -150,7 +164,7 @@ def _repeated(places: DataFrame, name_first: bool) -> DataFrame:
     With ``name_first``, one place of every repeated stretch is marked.
     """
     place = F.xxhash64("key", "at")
-    least = F.min(F.when(F.col("length") > 0, place)) if name_first else F.lit(None).cast("long")
+    least = F.min(place) if name_first else F.lit(None).cast("long")
     repeats = places.groupBy("hash").agg(F.count("*").alias("n"), least.alias("least")).where("n > 1").drop("n")
     first = F.coalesce(place == F.col("least"), F.lit(False)).alias("first")
     return places.join(repeats, "hash").groupBy("key").agg(F.collect_list(F.struct("at", "length", first)).alias("found"))
@@ -167,8 +181,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", row_key("doc_id", "text").alias("key"))
     seeds = texts.select("key", "text").mapInArrow(_seeds(window), PLACES)
-    around = texts.join(_repeated(seeds, name_first=True), "key", "left")
-    # All columns of ``around``, so that Spark uses the shuffled texts again.
+    seeded = texts.join(_repeated(seeds, name_first=False), "key", "left")
+    # All columns of ``seeded`` and ``around``, so that Spark uses the shuffled texts again.
+    stretches = seeded.where("found is not null").mapInArrow(_stretches_to_test(window), PLACES)
+    whole = _repeated(stretches, name_first=True).withColumnRenamed("found", "whole")
+    around = seeded.join(whole, "key", "left").select(
+        "doc_id", "text", "key", F.concat("found", F.coalesce("whole", F.array())).alias("found")
+    )
     tested = around.where("found is not null").mapInArrow(_windows_to_test(window), PLACES)
     single = _repeated(tested, name_first=False).withColumnRenamed("found", "single")
     found = F.concat(
