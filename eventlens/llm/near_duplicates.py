@@ -6,8 +6,7 @@ first; two similar texts must meet in that prefix. Colliding pairs whose
 signatures agree often enough are compared on their full sets.
 
 Texts with equal sets are handled as one class, and every class is first compared
-only with the most typical members of each posting list: one in short lists, a few in
-long ones. What these links connect needs no more comparing, so a large group costs a
+only with the most typical member of each posting list. What these links connect needs no more comparing, so a large group costs a
 few comparisons a text. Members that a list still holds in different groups are all
 compared: pair by pair in short lists, and part by part in long ones, which are cut in
 parts of bounded size.
@@ -29,7 +28,6 @@ from eventlens.llm.words import mix, run_hashes, sequence_hashes, split_words
 POSTED = 32  # coordinates that texts are posted under
 SKETCHED = 256  # coordinates, a byte each, that pairs are judged by
 SHORT_LIST = 32  # members up to which a posting list is joined pair by pair
-HUBS = 8  # typical members that all members of a longer list are compared with first
 PART_BYTES = 1 << 21  # in each part of a longer list, on average
 _SIGMAS = 5  # chance of a match being overlooked: below one in a million
 _FACTORS = mix(np.arange(1, SKETCHED + 1, dtype=np.uint64)) | np.uint64(1)
@@ -235,8 +233,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
             _similar(percent), "a long, b long"
         )
 
-    share = F.when(F.col("members") > SHORT_LIST, F.pmod(F.xxhash64("id"), F.lit(HUBS))).otherwise(0)
-    hubs = posted.groupBy("value", share).agg(F.max(F.struct("typical", "id")).alias("hub")).select("value", "hub")
+    hubs = posted.groupBy("value").agg(F.max(F.struct("typical", "id")).alias("hub")).select("value", "hub")
     met = posted.join(hubs, "value").select("id", F.col("hub.id").alias("hub")).where("id <> hub")
     first = stored(linked(judged(met.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())), "links")
     groups = connected_components(first)
