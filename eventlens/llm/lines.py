@@ -1,23 +1,24 @@
 """Removing lines that a corpus repeats, word for word or nearly so.
 
 Lines are normalised, and equal ones are counted as one. Similar lines share most of
-their words in the same order, so each line is posted under pairs of words that stand next to
-each other or have one between them. The longest pairs are taken, as short words stand next
-to each other everywhere. Lines of few words, and those of scripts that put no spaces between words, are
-posted under pieces of their letters too. Lines that share a posting are compared by
-edits. Of every connected group one occurrence stays. Everything here is a Spark
+their words in the same order, so each line has pairs of neighbouring words as keys. The longest
+pairs are taken, as short words stand next to each other everywhere. Lines of few words, and those of
+scripts that put no spaces between words, have pieces of their letters as keys too. Each line is
+posted under its rarest keys among those that other lines have. Lines that share a posting and a
+second key are compared by edits. Of every connected group one occurrence stays. Everything here is a Spark
 expression or join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
 from eventlens.llm.tables import row_key, stored
 
-KEYS = 16  # pairs of words, and pieces of letters, under which a line is posted
+KEYS = 12  # pairs of words, and as many pieces of letters, that a line has as keys
+POSTED = 8  # keys under which a line is posted
 FEW_WORDS = 6  # under which a line has pieces of PIECE letters too: one changed word can touch all its pairs
 PIECE = 8
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"  # Thai to Khmer, Japanese, Chinese
@@ -31,9 +32,9 @@ def _normalised(text: Column) -> Column:
 
 
 def _pair(a: Column, b: Column) -> Column:
-    """A number for two words that is larger the longer they are."""
-    size = F.least(F.octet_length(a) + F.octet_length(b), F.lit(63)).cast("long")
-    return F.when(b.isNotNull(), F.shiftleft(size, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7)))
+    """A number for two words that is smaller the longer they are."""
+    size = F.least(F.octet_length(a) + F.octet_length(b), F.lit(63))
+    return F.shiftleft((63 - F.coalesce(size, F.lit(0))).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7))
 
 
 def _pieces(letters: Column, n: int) -> Column:
@@ -43,11 +44,11 @@ def _pieces(letters: Column, n: int) -> Column:
 
 
 def _keys(line: Column, words: Column) -> Column:
-    """What a line shares with similar ones: its longest pairs of near words, and pieces if words are few."""
-    pairs = F.concat(*(F.zip_with(words, F.slice(words, F.lit(i), F.size(words)), _pair) for i in (2, 3)))
+    """What a line shares with similar ones: its longest pairs of neighbouring words, and pieces if words are few."""
+    pairs = F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda word, i: _pair(word, F.get(words, i + 1)))
     letters = F.split(line, "")
     pieces = F.when(line.rlike(UNSPACED), _pieces(letters, UNSPACED_PIECE)).when(F.size(words) < FEW_WORDS, _pieces(letters, PIECE))
-    most = [F.array_compact(F.slice(F.sort_array(F.array_distinct(found), asc=False), 1, KEYS)) for found in (pairs, pieces)]
+    most = [F.slice(F.sort_array(F.array_distinct(found)), 1, KEYS) for found in (pairs, pieces)]
     return F.concat(most[0], F.coalesce(most[1], F.array().cast("array<long>")))
 
 
@@ -71,6 +72,19 @@ def _alike(similarity: float) -> Column:
     return F.when(short, edited("line_a", "line_b")).otherwise(edited("words_a", "words_b"))
 
 
+def _may_be_alike(a: str, b: str, similarity: float) -> Column:
+    """If two lines, given as structs, have a second key in common and sizes that few enough edits can bridge."""
+    a_marks, b_marks = F.col(f"{a}.marks"), F.col(f"{b}.marks")
+    shared = F.size(F.array_intersect(a_marks, b_marks)) >= F.least(F.lit(2), F.size(a_marks), F.size(b_marks))
+
+    def near(size: str) -> Column:
+        x, y = F.col(f"{a}.{size}"), F.col(f"{b}.{size}")
+        return F.least(x, y) + 1e-6 >= similarity * F.greatest(x, y)
+
+    both_short = F.col(f"{a}.n_letters").isNotNull() & F.col(f"{b}.n_letters").isNotNull()
+    return F.when(both_short, near("n_letters")).otherwise(near("n_words")) & shared
+
+
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_bytes: int = 20) -> DataFrame:
     """Keep one occurrence of every group of equal or similar lines in the corpus.
 
@@ -96,24 +110,36 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_bytes:
             "doc_id", "key", "at",
             F.xxhash64(F.when(lettered, F.col("line")).otherwise(F.col("written"))).alias("hash"),
             F.when(lettered, _keys(F.col("line"), F.col("words"))).alias("keys"),
+            F.when((F.length("line") <= LONG_LINE) | F.col("line").rlike(UNSPACED), F.length("line")).alias("n_letters"),
+            F.size("words").alias("n_words"),
         ),
         "lines",
     )
     place = F.struct("doc_id", "key", "at")
     equal = stored(
-        lines.groupBy("hash").agg(F.min(place).alias("place"), F.count("*").alias("n")), "distinct-lines"
+        lines.groupBy("hash").agg(
+            F.min(place).alias("place"), F.count("*").alias("n"),
+            *(F.first(c).alias(c) for c in ("keys", "n_letters", "n_words")),
+        ),
+        "distinct-lines",
+    )
+    keyed = equal.select("hash", F.explode("keys").alias("post"))
+    shared = keyed.groupBy("post").agg(F.count("*").alias("members")).where("members > 1")
+    rarest = keyed.join(shared, "post").groupBy("hash").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("members", "post"))), 1, POSTED).alias("rarest")
+    )
+    marks = F.transform("keys", lambda key: key.bitwiseAND(F.lit(0x7FFF)).cast("short"))
+    posted = stored(
+        rarest.join(equal.withColumn("marks", marks), "hash")
+        .select(F.struct("hash", "n_letters", "n_words", "marks").alias("line"), F.explode("rarest.post").alias("post")),
+        "posts",
     )
-    firsts = lines.join(equal.select("hash", "place"), "hash").where(place.eqNullSafe(F.col("place")))
-    posts = firsts.select("hash", F.explode("keys").alias("post"))
-    post = Window.partitionBy("post")
-    members = posts.withColumns({"hub": F.min("hash").over(post), "last": F.max("hash").over(post)})
-    posted = stored(members.where("hub <> last").drop("last"), "shared-posts")
 
     def similar(met: DataFrame) -> DataFrame:
         """Those of these pairs whose lines, fetched from their first occurrences, are alike."""
         pairs = stored(met.toDF("a", "b").distinct(), "met-lines")
         named = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
-        wanted = named.join(equal, "hash").groupBy("place.key").agg(F.collect_list(F.struct("hash", "place.at")).alias("wanted"))
+        wanted = named.join(equal.select("hash", "place"), "hash").groupBy("place.key").agg(F.collect_list(F.struct("hash", "place.at")).alias("wanted"))
         found = (
             texts.join(wanted, "key")
             .select("wanted", F.split("text", "\n").alias("every"))
@@ -132,22 +158,25 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_bytes:
         return stored(pairs.where(_alike(similarity)).select("a", "b"), "similar-lines")
 
     # All lines of a posting are first compared with one of them. Only those still in different groups are then compared.
-    first = similar(posted.where("hash <> hub").select("hash", "hub"))
-    members = posted.join(connected_components(first), F.col("hash") == F.col("node"), "left").select(
-        "post", "hash", "hub", F.coalesce("component", "hash").alias("group")
+    hubs = posted.groupBy("post").agg(F.min("line").alias("hub"))
+    met = posted.join(hubs, "post").where(F.col("line.hash") != F.col("hub.hash"))
+    first = similar(met.where(_may_be_alike("line", "hub", similarity)).select("line.hash", "hub.hash"))
+    members = posted.join(connected_components(first), F.col("line.hash") == F.col("node"), "left").select(
+        "post", "line", F.coalesce("component", "line.hash").alias("group")
     )
-    members = members.where("hash <> hub")
     apart = members.groupBy("post").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
-    members = stored(members.join(apart.select("post"), "post").select("post", "hash", "group"), "posts-apart")
+    members = stored(members.join(apart.select("post"), "post"), "posts-apart")
     other = members.toDF("post", "other", "other_group")
-    met = members.join(other, "post").where((F.col("hash") < F.col("other")) & (F.col("group") != F.col("other_group")))
-    groups = connected_components(first.union(similar(met.select("hash", "other"))))
+    met = members.join(other, "post").where(
+        (F.col("line.hash") < F.col("other.hash")) & (F.col("group") != F.col("other_group")) & _may_be_alike("line", "other", similarity)
+    )
+    groups = connected_components(first.union(similar(met.select("line.hash", "other.hash"))))
 
     grouped = equal.join(groups, F.col("hash") == F.col("node"), "left").withColumn("group", F.coalesce("component", "hash"))
     first = grouped.groupBy("group").agg(F.min("place").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     repeated = grouped.select("hash", "group").join(first, "group")
     gone = (
-        lines.drop("keys").join(repeated, "hash")
+        lines.select("hash", "doc_id", "key", "at").join(repeated, "hash")
         .where(~place.eqNullSafe(F.col("kept")))
         .groupBy("key").agg(F.collect_set("at").alias("gone"))
     )
