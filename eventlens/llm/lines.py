@@ -45,7 +45,7 @@ def _pieces(letters: Column, n: int) -> Column:
 
 def _keys(line: Column, words: Column) -> Column:
     """What a line shares with similar ones: its longest pairs of neighbouring words, and pieces if words are few."""
-    pairs = F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda word, i: _pair(word, F.get(words, i + 1)))
+    pairs = F.slice(F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), _pair), F.lit(1), F.size(words) - 1)
     letters = F.split(line, "")
     pieces = F.when(line.rlike(UNSPACED), _pieces(letters, UNSPACED_PIECE)).when(F.size(words) < FEW_WORDS, _pieces(letters, PIECE))
     most = [F.slice(F.sort_array(F.array_distinct(found)), 1, KEYS) for found in (pairs, pieces)]
