@@ -26,6 +26,8 @@ from eventlens.operators.windows import (
     first_anchors,
     retention_flags,
 )
+from eventlens.session import new_run_dir
+from eventlens.sources.models import write_table
 
 # Product events counted as features; any other name still counts in the totals.
 FEATURE_EVENTS = (
@@ -73,9 +75,10 @@ def first_week_features(
     aggs = [F.count_if(F.col("event") == F.lit(n)).alias(_slug(n)) for n in names]
     aggs += [
         F.count(F.lit(1)).alias("n_total"),
-        F.count_distinct(offset_day).alias("active_days"),
-        F.count_distinct("event").alias("distinct_events"),
-        F.count_distinct("tool_id").alias("distinct_tools"),
+        # Sets of few values each; several distinct counts at once would copy every row for each of them.
+        F.size(F.collect_set(offset_day)).alias("active_days"),
+        F.size(F.collect_set("event")).alias("distinct_events"),
+        F.size(F.collect_set("tool_id")).alias("distinct_tools"),
         F.max(offset_day).alias("last_day"),
     ]
     per_user = week.groupBy("user_id").agg(*aggs)
@@ -93,12 +96,16 @@ def predict_retention(
 ) -> DataFrame:
     """Train on users first onboarded before ``train_before``; score those up to ``score_before``.
 
-    Returns user_id, retained (the exact label), p_retained in [0, 1].
+    Returns user_id, retained (the exact label), p_retained in [0, 1]. The features are
+    stored, as training reads its rows several times.
     """
     anchors = first_anchors(ev, anchor)
     labelled = retention_flags(anchors, daily_activity(ev), *window)
     feats = first_week_features(ev, anchors)
-    data = labelled.select("user_id", "anchor_at", "retained").join(feats, "user_id")
+    data = write_table(
+        labelled.select("user_id", "anchor_at", "retained").join(feats, "user_id"),
+        new_run_dir(ev.sparkSession, "retention-features"),
+    )
     cols = [c for c in feats.columns if c != "user_id"]
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(data).withColumn(
         "label", F.col("retained").cast("double")

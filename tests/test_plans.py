@@ -70,3 +70,11 @@ def test_dates_in_reads_only_matching_partitions(spark, tmp_path):
     assert "unix_date(day" in re.search(r"PartitionFilters: \[[^\]]*\]", plan).group(0)
     got = sorted(r["v"] for r in picked.select("v").collect())
     assert got == sorted([-2, -1] + [i for i in range(200) if i % 20 in (0, 1)])
+
+
+def test_prediction_scores_stored_features(spark, data_dir_of):
+    from eventlens.plans import extras
+
+    plan = _physical(extras.predict_week1_retention(spark, data_dir_of("sf0.001")))
+    assert "retention-features" in plan
+    assert "Exchange" not in plan and "tracked_events" not in plan
