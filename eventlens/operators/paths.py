@@ -1,51 +1,47 @@
 """What users do one event after another: sessions, and the event that follows each event.
 
-One account may hold much of the log, so no window spans all events of a user. Events are
-first reduced to different moments and then ordered within a day; what crosses midnight is
-settled with a few rows a day.
+One account may hold much of the log, so no window spans all events of a user. For sessions,
+events are first reduced to one row for each stretch as long as the gap. For what follows an
+event, they are reduced to different moments and then ordered within a day; what crosses
+midnight is settled with one row a day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import MICROS_PER_SECOND, MINUTE_MICROS, epoch_micros, utc_day_number
+from eventlens.functions.time import MICROS_PER_SECOND, MINUTE_MICROS, bucket_of, epoch_micros, utc_day_number
 
 HALF_HOUR = 30 * MINUTE_MICROS
 
 
-def _numbered(rows: DataFrame, order: WindowSpec, first: str, last: str, gap: int) -> DataFrame:
-    """``rows`` with ``part``, which goes up by one wherever more than ``gap`` lies between a row and the one before."""
-    apart = F.coalesce(F.col(first) - F.lag(last).over(order) > gap, F.lit(True))
-    return rows.withColumn("apart", apart.cast("int")).withColumn("part", F.sum("apart").over(order))
-
-
 def sessions(ev: DataFrame, gap: int = HALF_HOUR) -> DataFrame:
     """Runs of a user's events with at most ``gap`` microseconds between neighbours.
 
-    Returns user_id, session_start, session_end, duration_seconds and events. Sessions are
-    built within each UTC day, then joined across midnight. A user has at most 48 parts of
-    half an hour a day, however many events.
+    Returns user_id, session_start, session_end, duration_seconds and events. Events in the
+    same stretch of ``gap`` microseconds always share a session, so each stretch is first
+    reduced to one row. Only those are ordered: at most 48 a day for half an hour, however
+    many events a user has.
     """
-    moments = ev.groupBy("user_id", epoch_micros("occurred_at").alias("t")).agg(F.count(F.lit(1)).alias("n"))
-    in_day = Window.partitionBy("user_id", "day").orderBy("t")
-    parts = (
-        _numbered(moments.withColumn("day", utc_day_number("t")), in_day, "t", "t", gap)
-        .groupBy("user_id", "day", "part")
-        .agg(F.min("t").alias("first"), F.max("t").alias("last"), F.sum("n").alias("n"))
-    )
-    whole = (
-        _numbered(parts.drop("part"), Window.partitionBy("user_id").orderBy("first"), "first", "last", gap)
-        .groupBy("user_id", "part")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("events"))
+    t = epoch_micros("occurred_at")
+    parts = ev.groupBy("user_id", bucket_of(t, max(gap, 1)).alias("stretch")).agg(
+        F.min(t).alias("first"), F.max(t).alias("last"), F.count(F.lit(1)).alias("n")
     )
-    return whole.select(
+    user = Window.partitionBy("user_id")
+    order = user.orderBy("stretch")
+    opening = parts.withColumns({
+        "before": F.struct(F.lag("last").over(order).alias("last"), (F.sum("n").over(order) - F.col("n")).alias("n")),
+        "all": F.struct(F.max("last").over(user).alias("last"), F.sum("n").over(user).alias("n")),
+    }).where(F.coalesce(F.col("first") - F.col("before.last") > gap, F.lit(True)))
+    # A session ends where the next one opens. Grouping its rows instead would hold all of them in memory again.
+    until = opening.withColumn("until", F.coalesce(F.lead("before").over(order), "all"))
+    return until.select(
         "user_id",
         F.timestamp_micros("first").alias("session_start"),
-        F.timestamp_micros("last").alias("session_end"),
-        F.floor((F.col("last") - F.col("first")) / MICROS_PER_SECOND).alias("duration_seconds"),
-        "events",
+        F.timestamp_micros("until.last").alias("session_end"),
+        F.floor((F.col("until.last") - F.col("first")) / MICROS_PER_SECOND).alias("duration_seconds"),
+        (F.col("until.n") - F.col("before.n")).alias("events"),
     )
 
 

@@ -87,3 +87,8 @@ def test_empty_events(spark):
     ev = spark.createDataFrame([], SCHEMA)
     for job in (paths.sessions, paths.event_flows, usage.weekly_growth, emails.email_history):
         assert job(ev).isEmpty()
+
+
+def test_sessions_group_events_once(spark, rows):
+    plan = paths.sessions(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate") == 2  # before and after the one exchange that reduces events
