@@ -75,6 +75,6 @@ def test_dates_in_reads_only_matching_partitions(spark, tmp_path):
 def test_prediction_scores_stored_features(spark, data_dir_of):
     from eventlens.plans import extras
 
-    plan = _physical(extras.predict_week1_retention(spark, data_dir_of("sf0.001")))
-    assert "retention-features" in plan
-    assert "Exchange" not in plan and "tracked_events" not in plan
+    scored = extras.predict_week1_retention(spark, data_dir_of("sf0.001"))
+    assert scored.inputFiles() and all("/retention-features-" in f for f in scored.inputFiles())
+    assert "Exchange" not in _physical(scored)
