@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import DAY_MICROS, bucket_of, days, epoch_micros, month_start
-from eventlens.operators.windows import band_join, first_anchors, of_event
+from eventlens.operators.windows import band_join, first_anchors, never_broadcast, of_event
 
 DEFAULT_STEPS = ("Finish onboarding", "Used AI Tool", "Create Lesson")
 
@@ -37,7 +37,7 @@ def _exists_before(cand: DataFrame, prev: DataFrame, keys: list[str], within: in
     ex = cand.select(
         *keys, "t", F.explode(F.sequence(bucket_of(lo, width), bucket_of(hi, width))).alias("_b")
     )
-    j = ex.join(prev_b, [*keys, "_b"]).where(
+    j = never_broadcast(ex).join(prev_b, [*keys, "_b"]).where(
         F.col("_pmin").between(lo, hi) | F.col("_pmax").between(lo, hi)
     )
     return j.select(*keys, "t").distinct()

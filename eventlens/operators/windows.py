@@ -107,6 +107,15 @@ def _window_days(lo: Column, hi: Column) -> Column:
     return F.explode(F.sequence(bucket_of(lo, DAY_MICROS), bucket_of(hi, DAY_MICROS)))
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """``exploded`` for a join that sorts and merges.
+
+    Spark judges a table by its size before rows were exploded, so it would send one with
+    many times that size to every executor, through the driver.
+    """
+    return exploded.hint("merge")
+
+
 def band_join(
     ev: DataFrame,
     anchors: DataFrame,
@@ -129,7 +138,7 @@ def band_join(
     a = F.col(anchor_t)
     ex = anchors.withColumn("_day", _window_days(a + F.lit(lo_eff), a + F.lit(hi_eff)))
     e = timed(ev).withColumn("_day", bucket_of("t", DAY_MICROS))
-    joined = e.join(ex, ["user_id", "_day"])
+    joined = e.join(never_broadcast(ex), ["user_id", "_day"])
     return joined.where(
         (F.col("t") >= F.col(anchor_t) + F.lit(lo_eff))
         & (F.col("t") <= F.col(anchor_t) + F.lit(hi_eff))
@@ -161,7 +170,7 @@ def active_between(
     ex = anchors.select(
         *keys, anchor_t, L.alias("_lo"), R.alias("_hi"), _window_days(L, R).alias("day")
     )
-    hit = ex.join(daily.select("user_id", "day", "first_t", "last_t"), ["user_id", "day"]).where(
+    hit = never_broadcast(ex).join(daily.select("user_id", "day", "first_t", "last_t"), ["user_id", "day"]).where(
         F.col("first_t").between(F.col("_lo"), F.col("_hi"))
         | F.col("last_t").between(F.col("_lo"), F.col("_hi"))
     )

@@ -78,3 +78,19 @@ def test_prediction_scores_stored_features(spark, data_dir_of):
     scored = extras.predict_week1_retention(spark, data_dir_of("sf0.001"))
     assert scored.inputFiles() and all("/retention-features-" in f for f in scored.inputFiles())
     assert "Exchange" not in _physical(scored)
+
+
+def test_exploded_days_are_never_broadcast(spark):
+    from eventlens.functions.time import days
+    from eventlens.operators import funnel, windows
+
+    ev = spark.range(9).selectExpr(
+        "concat('u', id % 3) user_id", "timestamp_seconds(id * 86400) occurred_at",
+        "element_at(array('Finish onboarding', 'Used AI Tool', 'Create Lesson'), int(id / 3) + 1) event",
+    )
+    anchors = windows.first_anchors(ev)
+    steps = funnel.step_times(ev, anchors, funnel.DEFAULT_STEPS, days(15))
+    for df in (steps[-1], windows.active_between(anchors, windows.daily_activity(ev), days(1), days(9))):
+        plan = _physical(df)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert df.count() == 3
