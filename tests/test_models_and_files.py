@@ -124,3 +124,18 @@ def test_dashboard_results_equal_the_standalone_jobs(spark, data_dir_of, tmp_pat
         assert_same(spark_rows(df), spark_rows(getattr(analyses, name)(spark, data_dir)))
     counts = {r.result: r.rows for r in dashboard.refresh_dashboard_tables(spark, data_dir).collect()}
     assert counts == {name: df.count() for name, df in results.items()}
+
+
+def test_stream_state_has_one_file_a_day(spark, tmp_path):
+    from eventlens.streaming.retention import maintain_cohort_retention
+
+    events = spark.range(0, 400, numPartitions=4).selectExpr(
+        "if(id < 40, 'Finish onboarding', 'Login') event", "timestamp_seconds(id % 40 * 86400) occurred_at",
+        "concat('u', id % 7) user_id", "string(null) user_email", "string(null) tool_id",
+    )
+    events.write.parquet(str(tmp_path / "in"))
+    staged = spark.readStream.schema(events.schema).parquet(str(tmp_path / "in"))
+    found = maintain_cohort_retention(spark, staged, *(str(tmp_path / name) for name in ("state", "out", "progress")))
+    assert found.agg({"total_users": "sum"}).first()[0] > 0
+    files = [f.parent.name for f in tmp_path.glob("state/daily/batch_id=*/day=*/part-*.parquet")]
+    assert len(files) == len(set(files)) == 40
