@@ -103,8 +103,8 @@ def daily_activity(ev: DataFrame) -> DataFrame:
     )
 
 
-def _window_days(lo: Column, hi: Column) -> Column:
-    return F.explode(F.sequence(bucket_of(lo, DAY_MICROS), bucket_of(hi, DAY_MICROS)))
+def _window_buckets(lo: Column, hi: Column, width: int = DAY_MICROS) -> Column:
+    return F.explode(F.sequence(bucket_of(lo, width), bucket_of(hi, width)))
 
 
 def never_broadcast(exploded: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def band_join(
     lo_eff = lo if lo_inclusive else lo + 1
     hi_eff = hi if hi_inclusive else hi - 1
     a = F.col(anchor_t)
-    ex = anchors.withColumn("_day", _window_days(a + F.lit(lo_eff), a + F.lit(hi_eff)))
+    ex = anchors.withColumn("_day", _window_buckets(a + F.lit(lo_eff), a + F.lit(hi_eff)))
     e = timed(ev).withColumn("_day", bucket_of("t", DAY_MICROS))
     joined = e.join(never_broadcast(ex), ["user_id", "_day"])
     return joined.where(
@@ -159,7 +159,8 @@ def active_between(
     """Distinct ``keys`` + ``anchor_t`` of anchors with some event in [anchor+lo, anchor+hi].
 
     ``daily`` is ``daily_activity`` of the events to look for. Exact for windows
-    of at least one day.
+    of at least one day. The join is by user and stretches of days as long as the
+    window, of which a window touches two.
     """
     lo_eff = lo if lo_inclusive else lo + 1
     hi_eff = hi if hi_inclusive else hi - 1
@@ -167,12 +168,11 @@ def active_between(
         raise ValueError("active_between needs a window of at least one day; use band_join")
     a = F.col(anchor_t)
     L, R = a + F.lit(lo_eff), a + F.lit(hi_eff)
-    ex = anchors.select(
-        *keys, anchor_t, L.alias("_lo"), R.alias("_hi"), _window_days(L, R).alias("day")
-    )
-    hit = never_broadcast(ex).join(daily.select("user_id", "day", "first_t", "last_t"), ["user_id", "day"]).where(
-        F.col("first_t").between(F.col("_lo"), F.col("_hi"))
-        | F.col("last_t").between(F.col("_lo"), F.col("_hi"))
+    width = (hi_eff - lo_eff) // DAY_MICROS + 1
+    ex = anchors.select(*keys, anchor_t, _window_buckets(L, R, width * DAY_MICROS).alias("_days"))
+    active = daily.select("user_id", bucket_of("day", width).alias("_days"), "first_t", "last_t")
+    hit = never_broadcast(ex).join(active, ["user_id", "_days"]).where(
+        F.col("first_t").between(L, R) | F.col("last_t").between(L, R)
     )
     return hit.select(*keys, anchor_t).distinct()
 

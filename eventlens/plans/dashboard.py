@@ -12,7 +12,7 @@ from eventlens.operators import funnel as funnels
 from eventlens.operators.quality import check_references
 from eventlens.operators.windows import daily_activity, first_anchors
 from eventlens.plans.analyses import FUNNEL_MONTH, FUNNEL_WITHIN, _month
-from eventlens.plans.models import build_models
+from eventlens.plans.models import build_models, write_facts
 from eventlens.session import new_run_dir, use_utc
 from eventlens.sources.models import write_table
 from eventlens.sources.named import Rebuild, rebuild_of
@@ -67,9 +67,9 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, tables_root: st
     """
     use_utc(spark)
     tables = rebuild_of(spark, "dashboard", tables_root)
-    keyed = modeling.key_events(tracked_events(spark, data_dir))
-    fct = tables.write(modeling.with_month(modeling.fct_events(keyed)), "fct_events", ["month"])
-    dim = tables.write(modeling.dim_events(keyed), "dim_events")
+    tracked = tracked_events(spark, data_dir)
+    fct = write_facts(tracked, tables)
+    dim = tables.write(modeling.dim_events(modeling.key_events(tracked)), "dim_events")
     names = write_results(modeling.event_log(fct, dim), tables)
     released = tables.release().where(F.col("table_name").isin(names))
     return released.select(F.col("table_name").alias("result"), "rows")

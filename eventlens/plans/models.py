@@ -19,6 +19,20 @@ from eventlens.sources.named import Rebuild, rebuild_of
 from eventlens.sources.tables import event_lines, tracked_events
 
 
+def write_facts(ev: DataFrame, tables: Rebuild) -> DataFrame:
+    """Write the fact table of these events by UTC month.
+
+    Keys are long and don't compress, so they are made after the rows of a month have been
+    brought together.
+    """
+    return tables.write(
+        modeling.with_month(ev),
+        "fct_events",
+        ["month"],
+        finish=lambda rows: modeling.with_month(modeling.fct_events(modeling.key_events(rows))),
+    )
+
+
 def build_models(stg: DataFrame, tables: Rebuild) -> dict[str, DataFrame]:
     """Key staged events and write int_events, dim_events, dim_users and fct_events.
 
@@ -34,7 +48,7 @@ def build_models(stg: DataFrame, tables: Rebuild) -> dict[str, DataFrame]:
         "int_events": int_events,
         "dim_events": tables.write(modeling.dim_events(int_events), "dim_events"),
         "dim_users": tables.write(modeling.dim_users(int_events), "dim_users"),
-        "fct_events": tables.write(modeling.with_month(modeling.fct_events(int_events)), "fct_events", ["month"]),
+        "fct_events": write_facts(int_events.withColumnRenamed("event_description", "event"), tables),
     }
     checks = stored_model_checks(int_events, built["dim_events"], built["dim_users"])
     return built | {"checks": tables.write(checks, "checks")}
@@ -81,8 +95,7 @@ def build_fct_events(spark: SparkSession, data_dir: str, tables_root: str | None
     """Write the fact table partitioned by calendar month; returns its five columns."""
     use_utc(spark)
     tables = rebuild_of(spark, "fct_events", tables_root)
-    keyed = modeling.key_events(tracked_events(spark, data_dir))
-    fct = tables.write(modeling.with_month(modeling.fct_events(keyed)), "fct_events", ["month"])
+    fct = write_facts(tracked_events(spark, data_dir), tables)
     tables.release()
     return fct.select(*modeling.FCT_COLUMNS)
 

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] | None = None
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] | None = None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Materialise ``df`` at ``path``, replacing what was there; returns the table read back.
 
     Reading the written files back cuts the lineage, so later steps start from
     stored data rather than recomputing the plan. Rows of one partition are brought
     together first, large ones in several tasks, so that few tasks write to each folder.
+    ``finish`` makes the final columns after that, so that long ones need not be moved.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+    if finish:
+        df = finish(df)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -11,7 +11,7 @@ clear them when nothing reads them any more.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +45,16 @@ class Rebuild:
         self.folder = f"{root}/{uuid.uuid4().hex[:12]}"
         self.written: dict[str, str] = {}
 
-    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-        """Store ``df`` as the next contents of ``name``; returns them read back."""
+    def write(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: Sequence[str] | None = None,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Store ``df`` as the next contents of ``name``, as ``write_table`` does; returns them read back."""
         self.written[name] = f"{self.folder}/{name}"
-        return write_table(df, self.written[name], partition_by)
+        return write_table(df, self.written[name], partition_by, finish)
 
     def add(self, name: str, path: str) -> None:
         """Release a table too that is stored elsewhere, such as one that only grows."""

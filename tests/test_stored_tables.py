@@ -45,3 +45,15 @@ def test_pairs_that_read_alike_stay_apart(spark):
     ev = spark.createDataFrame(rows, "user_id string, event string, occurred_at timestamp, tool_id string")
     got = [(r.event_pair, r.users_with_pair) for r in pair_support(ev).collect()]
     assert got == [("a + b + c", 1)] * 2
+
+
+def test_fact_keys_are_made_after_rows_are_gathered(spark):
+    from eventlens.plans.models import write_facts
+
+    class Seen:
+        def write(self, df, name, partition_by, finish):
+            self.moved, self.stored = df.columns, finish(df).columns
+
+    seen = Seen()
+    write_facts(spark.sql("select 'x' event, now() occurred_at, 'u' user_id, 'e' user_email, 't' tool_id"), seen)
+    assert not {"unique_id", "event_id"} & set(seen.moved) and {"unique_id", "event_id", "month"} <= set(seen.stored)
