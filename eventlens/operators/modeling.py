@@ -20,8 +20,8 @@ INT_EVENTS_COLUMNS = [
 FCT_COLUMNS = ["unique_id", "event_id", "user_id", "tool_id", "occurred_at"]
 
 
-def key_events(stg: DataFrame) -> DataFrame:
-    """Add event_id = key(event) and unique_id = key(event_id, user_id).
+def key_events(stg: DataFrame, *others: str) -> DataFrame:
+    """Add event_id = key(event) and unique_id = key(event_id, user_id); ``others`` are columns to keep too.
 
     ``unique_id`` repeats whenever a user repeats an event type; it names a
     (type, user) pair, not an event, and must never be used to drop rows.
@@ -35,6 +35,7 @@ def key_events(stg: DataFrame) -> DataFrame:
         "user_email",
         "occurred_at",
         "tool_id",
+        *others,
     )
 
 

@@ -2,7 +2,7 @@
 
 Features come only from each user's events in [s, s + 7 days) after first
 onboarding s, so nothing from the label window leaks in. Feature rows are one per
-user and are built with a (user, day) band join and grouped counts; training and
+user and are built with a band join and grouped counts; training and
 scoring run in Spark ML.
 """
 

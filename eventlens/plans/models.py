@@ -23,13 +23,16 @@ def write_facts(ev: DataFrame, tables: Rebuild) -> DataFrame:
     """Write the fact table of these events by UTC month.
 
     Keys are long and don't compress, so they are made after the rows of a month have been
-    brought together.
+    brought together. Rows of one user are stored next to each other: their ids and keys then
+    take little room, here and when later steps bring users together.
     """
     return tables.write(
         modeling.with_month(ev),
         "fct_events",
         ["month"],
-        finish=lambda rows: modeling.with_month(modeling.fct_events(modeling.key_events(rows))),
+        finish=lambda rows: modeling.key_events(
+            rows.sortWithinPartitions("month", "user_id", "event"), "month"
+        ).select(*modeling.FCT_COLUMNS, "month"),
     )
 
 
@@ -43,7 +46,7 @@ def build_models(stg: DataFrame, tables: Rebuild) -> dict[str, DataFrame]:
     their names switch to them once ``tables`` is released.
     """
     publish_view(stg, "stg_events")
-    int_events = tables.write(modeling.key_events(stg), "int_events")
+    int_events = tables.write(modeling.key_events(stg.sortWithinPartitions("user_id", "event")), "int_events")
     built = {
         "int_events": int_events,
         "dim_events": tables.write(modeling.dim_events(int_events), "dim_events"),

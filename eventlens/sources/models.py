@@ -20,12 +20,13 @@ def write_table(
     stored data rather than recomputing the plan. Rows of one partition are brought
     together first, large ones in several tasks, so that few tasks write to each folder.
     ``finish`` makes the final columns after that, so that long ones need not be moved.
+    Files are packed with zstd, which halves keys in hexadecimal digits; Spark's default can't.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     if finish:
         df = finish(df)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -166,3 +166,12 @@ def test_pair_support_matches_brute_force_with_rare_names_pruned(spark):
             if r.users_with_pair >= min_users
         }
         assert got == want
+
+
+def test_an_anchor_takes_two_rows_however_long_its_window(spark, monkeypatch):
+    exploded = []
+    monkeypatch.setattr("eventlens.operators.windows.never_broadcast", lambda df: exploded.append(df) or df)
+    anchors = spark.range(50).selectExpr("string(id) user_id", f"id * {DAY_MICROS // 3} anchor_t")
+    ev = anchors.selectExpr("user_id", f"timestamp_micros(anchor_t + {days(14)}) occurred_at")
+    assert band_join(ev, anchors, 0, days(15), hi_inclusive=False).count() == 50
+    assert exploded[0].count() <= 100

@@ -57,3 +57,17 @@ def test_fact_keys_are_made_after_rows_are_gathered(spark):
     seen = Seen()
     write_facts(spark.sql("select 'x' event, now() occurred_at, 'u' user_id, 'e' user_email, 't' tool_id"), seen)
     assert not {"unique_id", "event_id"} & set(seen.moved) and {"unique_id", "event_id", "month"} <= set(seen.stored)
+
+
+def test_a_users_facts_are_stored_together_and_packed(spark, tmp_path):
+    from eventlens.plans.models import write_facts
+    from eventlens.sources.named import rebuild_of
+
+    ev = spark.range(400).selectExpr(
+        "'x' event", "timestamp'2023-04-03' + make_interval(0, 0, 0, 0, 0, id) occurred_at",
+        "string(id * 7 % 20) user_id", "'e' user_email", "'t' tool_id",
+    )
+    stored = write_facts(ev.coalesce(1), rebuild_of(spark, "facts", f"{tmp_path}"))
+    users = [r.user_id for r in stored.collect()]
+    assert len(users) == 400 and users == sorted(users)
+    assert all(path.endswith(".zstd.parquet") for path in stored.inputFiles())
