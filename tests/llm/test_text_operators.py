@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -12,6 +13,7 @@ import numpy as np
 import pytest
 
 from eventlens.llm import decontamination, language, licenses, lines, near_duplicates, packing, quality, quotes, substrings
+from eventlens.llm.tables import stored
 
 WORDS = [f"w{i}" for i in range(400)]
 TEXT = "doc_id long, text string, found string, key string"  # with columns whose names the operators use too
@@ -290,6 +292,18 @@ def test_quotes_name_the_answered_message(spark):
     assert got[1, 3] == ("Hello", None, 1, 0) and got[1, 4] == (None, None, 0, 0) and got[2, 0] == ("", None, 1, 0)
 
 
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: sum("shuffle_" in disk.getAllFiles().apply(i).getName() for i in range(disk.getAllFiles().size()))
+    before = shuffles()
+    kept = stored(spark.range(1000).repartition(8, "id"), "numbers")
+    deadline = time.monotonic() + 20  # Spark frees them in the background
+    while shuffles() > before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert shuffles() <= before and kept.count() == 1000
+
+
+
 @pytest.mark.parametrize("run", [
     substrings.remove_repeated_passages, near_duplicates.near_duplicates, lines.remove_repeated_lines,
     licenses.find_licenses, packing.pack_documents,
