@@ -232,6 +232,27 @@ def test_lines_ruled_by_one_word_are_compared_with_each_other(spark):
     assert {r.doc_id for r in out if r.n_removed} == set(range(1, 20, 2))
 
 
+def test_pairs_of_unlike_lines_that_share_two_words_are_not_stored(spark, monkeypatch):
+    # Random words made up for the test: all lines share one pair of long words, and every tenth has an edited copy.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    texts = [["extraordinary", "circumstances", *(word() for _ in range(10))] for _ in range(200)]
+    texts += [[*text[:-1], word()] for text in texts[::10]]
+    kept = []
+
+    def counted(df, name):
+        out = stored(df, name)
+        if name == "met-lines":
+            kept.append(out.count())
+        return out
+
+    monkeypatch.setattr(lines, "stored", counted)
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    out = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in out if r.n_removed} == set(range(200, 220))
+    assert sum(kept) < 3 * len(rows)
+
+
 def test_copies_of_lines_with_few_letters_are_found(spark):
     # Phone numbers and figures made up for the test.
     texts = ["Tel. +1 (555) 123-4567 | Fax +1 (555) 123-4568", "10.5 | 11.25 | 12.75 | 13.5", "版权所有未经许可不得转载"]
